@@ -1,0 +1,25 @@
+"""Reference SQL of the queries, used as an independent check of the Spark plans.
+
+Each ``sql/<query>.sql`` file states what the query of that name returns, in
+DuckDB's SQL dialect, over the input tables registered as views under their
+table names (``patient_records``, ``audit_trail``, ``user_activity``).  The
+tests run both and compare the rows.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def names() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
+def load(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def all_sql() -> dict[str, str]:
+    return {name: load(name) for name in names()}
