@@ -126,11 +126,11 @@ def _null_safe_join(left: DataFrame, dim: DataFrame, columns: list[str]) -> Data
 
 def star_schema(accepted: DataFrame) -> dict[str, DataFrame]:
     """The four dimensions and the fact table built from the accepted rows."""
-    patients = dim_patient(load_patient(accepted))
+    keyed = dense_number(accepted, ["ID"], out_col="PatientKey")
+    patients = keyed.select("PatientKey", _pid(), "Age", "Gender", "Country")
     risk = dim_risk_factors(accepted)
     symptoms = dim_symptoms(accepted)
     treatment = dim_treatment(accepted)
-    keyed = dense_number(accepted, ["ID"], out_col="PatientKey")
     fact = _null_safe_join(keyed, risk, DIM_RISK_COLUMNS)
     fact = _null_safe_join(fact, symptoms, DIM_SYMPTOM_COLUMNS)
     fact = _null_safe_join(fact, treatment, DIM_TREATMENT_COLUMNS)

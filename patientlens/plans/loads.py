@@ -20,7 +20,7 @@ from patientlens.operators import quality, warehouse
 from patientlens.plans.catalog import (
     SOURCE_TABLES, STAR_TABLES, create_source_schema, create_star_schema, qualified,
 )
-from patientlens.session import new_work_dir
+from patientlens.session import materialize, new_work_dir
 
 
 class LoadCheckError(RuntimeError):
@@ -84,7 +84,8 @@ def star_schema_load(spark: SparkSession, source_namespace: str, namespace: str,
                      location: str | None = None) -> DataFrame:
     """Build and replace the four dimensions and the fact from the normalised tables."""
     create_star_schema(spark, namespace, location)
-    wide = warehouse.rejoin_normalised(read_normalised(spark, source_namespace))
+    wide = materialize(warehouse.rejoin_normalised(read_normalised(spark, source_namespace)),
+                       "star_input")
     star = warehouse.star_schema(wide)
     for table in ("DimPatient", "DimRiskFactors", "DimSymptoms", "DimTreatment"):
         _replace_table(spark, star[table], namespace, table)

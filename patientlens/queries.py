@@ -18,7 +18,7 @@ from patientlens.operators import (
 )
 from patientlens.plans import dashboard, detection, loads
 from patientlens.schemas import STAGING_SCHEMA
-from patientlens.session import masking_secret, new_work_dir
+from patientlens.session import masking_secret, materialize, new_work_dir
 from patientlens.sources import database, files
 from patientlens.sources.intake import (
     read_activity, read_audit, read_intake, read_table, rename_positional, rename_staging as
@@ -252,7 +252,12 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.accepted_rows(_patients(spark, data_dir))
+    """Accepted intake rows, stored once in the shared folder.
+
+    Validation runs once; the numbering, joins and dimension builds that follow
+    read the stored rows instead of repeating it.
+    """
+    return materialize(quality.accepted_rows(_patients(spark, data_dir)), "accepted_rows")
 
 
 def load_patient(spark: SparkSession, data_dir: str) -> DataFrame:

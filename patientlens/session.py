@@ -56,6 +56,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/patientlens/{purpose}/{uuid.uuid4().hex}"
 
 
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    This cuts the lineage: later steps read the stored rows (with column
+    pruning and filter push-down) instead of recomputing them, and a lost
+    executor costs a re-read, not a recomputation of everything upstream.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 SECRET_CONF = "spark.patientlens.maskingSecret"
 
 
