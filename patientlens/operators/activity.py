@@ -19,9 +19,16 @@ DEFAULT_GAP_SECONDS = 900
 DEFAULT_FAILURE_LIMIT = 3
 
 
+EVENT_COLUMNS = ["UserName", "EventTime", "EventID", "Action", "Success"]
+
+
 def unique_events(activity: DataFrame) -> DataFrame:
-    """One row per ``EventID`` (copies of an event are identical)."""
-    return activity.dropDuplicates(["EventID"])
+    """One row per event: repeated rows of an ``EventID`` are identical copies.
+
+    A plain ``distinct`` over the columns the analyses use is a hash aggregate
+    with map-side combining (``dropDuplicates`` on one key would sort instead).
+    """
+    return activity.select(*EVENT_COLUMNS).distinct()
 
 
 def _seconds_interval(seconds: int) -> Column:
@@ -46,9 +53,7 @@ def session_events(activity: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS)
     A session starts at an account's first event and at every event more than
     ``gap_seconds`` after the account's previous event (ordered by time, then id).
     """
-    events = (unique_events(activity)
-              .select("UserName", "EventTime", "EventID", "Action", "Success")
-              .withColumn("_slice", _slice()))
+    events = unique_events(activity).withColumn("_slice", _slice())
     w = _slice_window()
     events = events.withColumn("_prev", F.lag("EventTime").over(w))
     slices = (events.groupBy("UserName", "_slice").agg(F.max("EventTime").alias("_last"))

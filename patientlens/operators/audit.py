@@ -16,8 +16,12 @@ from patientlens.schemas import AUDIT_COLUMNS
 
 
 def unique_entries(audit: DataFrame) -> DataFrame:
-    """One row per ``LogID`` (copies of an entry are identical)."""
-    return audit.dropDuplicates(["LogID"])
+    """One row per ``LogID``: repeated rows of an entry are identical copies.
+
+    ``distinct`` is a hash aggregate with map-side combining, cheaper than a
+    key-only ``dropDuplicates``, which sorts.
+    """
+    return audit.select(*AUDIT_COLUMNS).distinct()
 
 
 def audit_recent(audit: DataFrame, n: int = 100) -> DataFrame:

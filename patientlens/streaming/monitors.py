@@ -114,7 +114,7 @@ def _incremental_by_user(activity_stream: DataFrame, log: str, sink: str, checkp
     columns = [f.name for f in ACTIVITY_SCHEMA.fields]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select(*columns).dropDuplicates(["EventID"]).withColumn("_ub", _user_bucket())
+        fresh = batch.select(*columns).distinct().withColumn("_ub", _user_bucket())
         stored = _stored_events(spark, log)
         if stored is not None:
             earlier = stored.filter(F.col("epoch") < batch_id).select("EventID")
