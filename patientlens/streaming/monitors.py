@@ -115,9 +115,12 @@ def _incremental_by_user(activity_stream: DataFrame, log: str, sink: str, checkp
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select(*columns).distinct().withColumn("_ub", _user_bucket())
+        batch_buckets = [r[0] for r in fresh.select("_ub").distinct().collect()]
         stored = _stored_events(spark, log)
         if stored is not None:
-            earlier = stored.filter(F.col("epoch") < batch_id).select("EventID")
+            # Copies of an event share its account, so only the batch's buckets are read.
+            earlier = (stored.filter((F.col("epoch") < batch_id) & F.col("_ub").isin(batch_buckets))
+                       .select("EventID"))
             fresh = fresh.join(earlier, "EventID", "left_anti")
         (fresh.withColumn("epoch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("epoch", "_ub").parquet(log))
