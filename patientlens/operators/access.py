@@ -83,5 +83,22 @@ def role_views(results: DataFrame, secret: str) -> dict[str, DataFrame]:
     return {"admin": admin, "analyst": analyst, "viewer": viewer}
 
 
+def report_views(results: DataFrame) -> dict[str, DataFrame]:
+    """The three views as the aggregate reports need them, without computing pseudonyms.
+
+    The pseudonym is one-to-one, so the viewer's view has exactly the rows of
+    the same distinct projection with ``PatientID`` in place of
+    ``MaskedPatientID``.  Reports only count rows and group by country, type,
+    stage and age, so they can use that projection and skip encrypting every
+    id; no report returns an id column.
+    """
+    viewer_rows = ["PatientID", "Country", "Age", "CancerStage", "TreatmentType", "AnomalyType"]
+    return {
+        "admin": results.select(*ADMIN_COLUMNS).distinct(),
+        "analyst": results.select(*ANALYST_COLUMNS).distinct(),
+        "viewer": results.select(*viewer_rows).distinct(),
+    }
+
+
 def tag_role(view: DataFrame, role: str) -> DataFrame:
     return view.withColumn("Role", F.lit(role))

@@ -80,9 +80,14 @@ def distinct_rows(patients: DataFrame) -> DataFrame:
 
 
 def _versions_per_id(distinct: DataFrame) -> DataFrame:
-    return (distinct.filter(F.col("ID").isNotNull())
-            .groupBy("ID").agg(F.count(F.lit(1)).alias("Versions"),
-                               F.sum("Copies").alias("IdRows")))
+    """Distinct rows and input rows per id (the NULL id forms one group).
+
+    No filter sits between the distinct rows and this aggregate, so when both
+    feed one plan Spark reuses the distinct rows' shuffle instead of
+    recomputing it.
+    """
+    return distinct.groupBy("ID").agg(F.count(F.lit(1)).alias("Versions"),
+                                      F.sum("Copies").alias("IdRows"))
 
 
 def quality_gate(patients: DataFrame) -> DataFrame:
@@ -139,7 +144,7 @@ def duplicate_patient_alert(patients: DataFrame) -> DataFrame:
 def duplicate_patient_conflicts(patients: DataFrame) -> DataFrame:
     """Repeated ids with their copies and distinct versions; conflicting if versions differ."""
     versions = _versions_per_id(distinct_rows(patients))
-    return (versions.filter(F.col("IdRows") > 1)
+    return (versions.filter(F.col("ID").isNotNull() & (F.col("IdRows") > 1))
             .select(F.col("ID").cast("bigint").alias("ID"),
                     F.col("IdRows").cast("bigint").alias("Copies"),
                     F.col("Versions").cast("bigint").alias("Versions"),

@@ -22,9 +22,13 @@ class Page:
     panels: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def role_dashboard_overview(results: DataFrame, patients: DataFrame, secret: str) -> Page:
-    """Per role: view rows, anomaly types, countries, and the admin's anomaly rate."""
-    views = access.role_views(results, secret)
+def role_dashboard_overview(results: DataFrame, patients: DataFrame) -> Page:
+    """Per role: view rows, anomaly types, countries, and the admin's anomaly rate.
+
+    Only counts and chart data leave this page, so the viewer's rows are
+    counted on the id projection (see ``access.report_views``).
+    """
+    views = access.report_views(results)
     kpis = reports.report_kpis(views)
     population = patients.agg(F.count(F.lit(1)).alias("_population"))
     headline = kpis.crossJoin(F.broadcast(population)).select(

@@ -38,7 +38,7 @@ def _results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return access.role_views(_results(spark, data_dir), masking_secret(spark))
+    return access.report_views(_results(spark, data_dir))
 
 
 # ------------------------------------------------------- names and reading
@@ -209,8 +209,7 @@ def scatter_points(spark: SparkSession, data_dir: str, country: str = reports.AL
 
 
 def role_dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    page = dashboard.role_dashboard_overview(
-        _results(spark, data_dir), _patients(spark, data_dir), masking_secret(spark))
+    page = dashboard.role_dashboard_overview(_results(spark, data_dir), _patients(spark, data_dir))
     return page.headline
 
 

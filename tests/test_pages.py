@@ -41,7 +41,7 @@ def test_security_panel_is_admin_only(spark):
 def test_overview_page_has_chart_data_for_every_role(spark):
     folder = data_dir("sf0.001")
     patients = read_intake(spark, folder)
-    page = dashboard.role_dashboard_overview(rules.detect_anomalies(patients), patients, "s")
+    page = dashboard.role_dashboard_overview(rules.detect_anomalies(patients), patients)
     rates = {r.Role: r.RatePct for r in page.headline.collect()}
     assert set(rates) == {"admin", "analyst", "viewer"}
     assert rates["admin"] is not None and rates["analyst"] is None
