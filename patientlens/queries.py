@@ -132,6 +132,14 @@ def anomaly_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.anomaly_rate_by_country(rules.flag_rows(_patients(spark, data_dir)))
 
 
+def flagged_rate_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.flagged_rate_by_treatment(rules.flag_rows(_patients(spark, data_dir)))
+
+
+def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.rule_overlap(rules.flag_rows(_patients(spark, data_dir)))
+
+
 def approx_flagged_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_flagged_by_country(_results(spark, data_dir))
 
