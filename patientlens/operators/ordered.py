@@ -75,14 +75,18 @@ def dense_number(df: DataFrame, order_cols: list[str], out_col: str = "RowKey",
 
 
 def running_count(df: DataFrame, partition_cols: list[str], order_cols: list[str],
-                  weight_col: str, out_col: str = "cum",
-                  buckets: int | None = None) -> DataFrame:
+                  weight_col: str, out_col: str = "cum", buckets: int | None = None,
+                  boundary_source: DataFrame | None = None) -> DataFrame:
     """Inclusive running sum of ``weight_col`` per ``partition_cols`` in ``order_cols`` order.
 
-    ``order_cols`` should make rows of a group unique (as after a group-by on them).
+    ``order_cols`` should make rows of a group unique (as after a group-by on
+    them).  Bucket boundaries are sampled from ``boundary_source`` when given
+    (any table with the same first ordering column, e.g. the rows before they
+    were aggregated), which saves computing ``df`` once more just for them.
     """
     buckets = default_buckets(df) if buckets is None else buckets
-    staged = df.withColumn("_bucket", bucket_column(df, order_cols[0], buckets))
+    source = df if boundary_source is None else boundary_source
+    staged = df.withColumn("_bucket", bucket_column(source, order_cols[0], buckets))
     local_w = (Window.partitionBy(*partition_cols, "_bucket")
                .orderBy(*[F.asc_nulls_first(c) for c in order_cols])
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
