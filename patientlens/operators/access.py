@@ -83,21 +83,41 @@ def role_views(results: DataFrame, secret: str) -> dict[str, DataFrame]:
     return {"admin": admin, "analyst": analyst, "viewer": viewer}
 
 
-def report_views(results: DataFrame) -> dict[str, DataFrame]:
-    """The three views as the aggregate reports need them, without computing pseudonyms.
+def report_views(results: DataFrame) -> DataFrame:
+    """All three views in one table, tagged with ``Role``, for the aggregate reports.
+
+    Every result row is expanded into one row per role holding only the
+    columns that role sees (the others are NULL), and a single ``distinct``
+    de-duplicates all three views at once: one read of the results and one
+    shuffle instead of one per view.
 
     The pseudonym is one-to-one, so the viewer's view has exactly the rows of
     the same distinct projection with ``PatientID`` in place of
     ``MaskedPatientID``.  Reports only count rows and group by country, type,
-    stage and age, so they can use that projection and skip encrypting every
-    id; no report returns an id column.
+    stage and age, so they use that projection and skip encrypting every id;
+    no report returns an id column.
     """
     viewer_rows = ["PatientID", "Country", "Age", "CancerStage", "TreatmentType", "AnomalyType"]
-    return {
-        "admin": results.select(*ADMIN_COLUMNS).distinct(),
-        "analyst": results.select(*ANALYST_COLUMNS).distinct(),
-        "viewer": results.select(*viewer_rows).distinct(),
-    }
+    visible = {"admin": ADMIN_COLUMNS, "analyst": ANALYST_COLUMNS, "viewer": viewer_rows}
+    types = dict(results.select(*ADMIN_COLUMNS).dtypes)
+    per_role = F.array(*[
+        F.struct(F.lit(role).alias("Role"), *[
+            (F.col(c) if c in cols else F.lit(None).cast(types[c])).alias(c)
+            for c in ADMIN_COLUMNS])
+        for role, cols in visible.items()
+    ])
+    return results.select(F.explode(per_role).alias("v")).select("v.*").distinct()
+
+
+def stack_views(views: dict[str, DataFrame]) -> DataFrame:
+    """Role views given separately, as one ``Role``-tagged table (missing columns NULL)."""
+    stacked = None
+    for role, view in views.items():
+        cols = [F.col(c) if c in view.columns else F.lit(None).alias(c)
+                for c in ("Country", "Age", "CancerStage", "AnomalyType")]
+        part = view.select(F.lit(role).alias("Role"), *cols)
+        stacked = part if stacked is None else stacked.unionByName(part)
+    return stacked
 
 
 def tag_role(view: DataFrame, role: str) -> DataFrame:

@@ -2,36 +2,41 @@
 
 Reports run after each role's de-duplication.  Grouped counts drop rows whose
 group key is NULL (a chart has no bar for "no value"), while the filter options
-keep NULL as one selectable value.  Every report returns the rows of all three
-roles at once, tagged with ``Role``, so a dashboard needs one query per panel.
+keep NULL as one selectable value.  Every report reads the three views as one
+``Role``-tagged table (``access.report_views``) and returns the rows of all
+three roles at once, so a dashboard needs one query per panel and the results
+are read once per panel, not once per role.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patientlens.operators.access import ROLES
+from patientlens.operators.access import ROLES, stack_views
 
 ALL = "All"
 
 
-def _union_roles(frames: dict[str, DataFrame]) -> DataFrame:
-    tagged = [frames[r].select(F.lit(r).alias("Role"), "*") for r in ROLES if r in frames]
-    return reduce(lambda a, b: a.unionByName(b), tagged)
+def _stacked(views) -> DataFrame:
+    """Reports take the ``Role``-tagged views of ``access.report_views`` (or a dict of views)."""
+    return stack_views(views) if isinstance(views, dict) else views
+
+
+def _all_roles(spark) -> DataFrame:
+    return spark.createDataFrame([(r,) for r in ROLES], "Role string")
 
 
-def report_kpis(views: dict[str, DataFrame]) -> DataFrame:
+def report_kpis(views) -> DataFrame:
     """Rows, distinct non-NULL anomaly types and countries of each role's view."""
-    return _union_roles({
-        r: v.agg(F.count(F.lit(1)).alias("TotalAnomalies"),
-                 F.count_distinct("AnomalyType").alias("AnomalyTypes"),
-                 F.count_distinct("Country").alias("Countries"))
-        for r, v in views.items()
-    }).select("Role", *[F.col(c).cast("bigint").alias(c)
-                        for c in ("TotalAnomalies", "AnomalyTypes", "Countries")])
+    stacked = _stacked(views)
+    counts = stacked.groupBy("Role").agg(
+        F.count(F.lit(1)).alias("TotalAnomalies"),
+        F.count_distinct("AnomalyType").alias("AnomalyTypes"),
+        F.count_distinct("Country").alias("Countries"))
+    return (_all_roles(stacked.sparkSession).join(counts, "Role", "left")
+            .select("Role", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                              for c in ("TotalAnomalies", "AnomalyTypes", "Countries")]))
 
 
 def rate_pct(rows, population) -> F.Column:
@@ -56,35 +61,37 @@ def report_anomaly_rate(admin_view: DataFrame, population: DataFrame | int) -> D
     )
 
 
-def report_by_type(views: dict[str, DataFrame]) -> DataFrame:
+def report_by_type(views) -> DataFrame:
     """Rows per non-NULL anomaly type in each role's view (bar chart)."""
-    return (_union_roles({r: v.select("AnomalyType") for r, v in views.items()})
-            .filter(F.col("AnomalyType").isNotNull())
+    return (_stacked(views).filter(F.col("AnomalyType").isNotNull())
             .groupBy("Role", "AnomalyType").agg(F.count(F.lit(1)).alias("Count"))
             .orderBy("Role", "AnomalyType"))
 
 
-def report_by_country(views: dict[str, DataFrame]) -> DataFrame:
-    """Rows per non-NULL country in each role's view and the country's share (pie chart)."""
-    counts = (_union_roles({r: v.select("Country") for r, v in views.items()})
-              .filter(F.col("Country").isNotNull())
+def report_by_country(views) -> DataFrame:
+    """Rows per non-NULL country in each role's view and the country's share (pie chart).
+
+    The share's denominator is a per-role total joined back; the aggregated
+    table has one row per (role, country).
+    """
+    counts = (_stacked(views).filter(F.col("Country").isNotNull())
               .groupBy("Role", "Country").agg(F.count(F.lit(1)).alias("Count")))
-    total = F.sum("Count").over(Window.partitionBy("Role"))
-    return counts.select("Role", "Country", "Count",
-                         (F.col("Count") / total).alias("Share"))
+    totals = counts.groupBy("Role").agg(F.sum("Count").alias("_total"))
+    return (counts.join(F.broadcast(totals), "Role")
+            .select("Role", "Country", "Count", (F.col("Count") / F.col("_total")).alias("Share")))
 
 
-def report_by_country_type(views: dict[str, DataFrame]) -> DataFrame:
+def report_by_country_type(views) -> DataFrame:
     """Rows per (country, anomaly type) in each role's view (stacked bars)."""
-    return (_union_roles({r: v.select("Country", "AnomalyType") for r, v in views.items()})
+    return (_stacked(views)
             .filter(F.col("Country").isNotNull() & F.col("AnomalyType").isNotNull())
             .groupBy("Role", "Country", "AnomalyType").agg(F.count(F.lit(1)).alias("Count")))
 
 
-def report_age_histogram(views: dict[str, DataFrame], width: int = 5) -> DataFrame:
+def report_age_histogram(views, width: int = 5) -> DataFrame:
     """Age histogram per anomaly type with fixed-width bins; empty bins are absent."""
     bin_start = (F.floor(F.col("Age") / F.lit(width)) * F.lit(width)).cast("int")
-    return (_union_roles({r: v.select("Age", "AnomalyType") for r, v in views.items()})
+    return (_stacked(views)
             .filter(F.col("Age").isNotNull() & F.col("AnomalyType").isNotNull())
             .groupBy("Role", bin_start.alias("BinStart"), "AnomalyType")
             .agg(F.count(F.lit(1)).alias("Count")))
@@ -93,22 +100,18 @@ def report_age_histogram(views: dict[str, DataFrame], width: int = 5) -> DataFra
 _FILTER_FIELDS = ("Country", "AnomalyType", "CancerStage")
 
 
-def report_filter_options(views: dict[str, DataFrame]) -> DataFrame:
+def report_filter_options(views) -> DataFrame:
     """Distinct values offered by each drill-down filter of each role.
 
     Values are text; NULL is kept as one value; stages sort numerically.
     """
-    per_role = {}
-    for role, view in views.items():
-        fields = [f for f in _FILTER_FIELDS if f in view.columns]
-        stacked = F.explode(F.array(*[
-            F.struct(F.lit(f).alias("Field"), F.col(f).cast("string").alias("Value"),
-                     (F.col(f).cast("double") if f == "CancerStage"
-                      else F.lit(None).cast("double")).alias("_num"))
-            for f in fields
-        ]))
-        per_role[role] = view.select(stacked.alias("o")).select("o.*").distinct()
-    return (_union_roles(per_role)
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(f).alias("Field"), F.col(f).cast("string").alias("Value"),
+                 (F.col(f).cast("double") if f == "CancerStage"
+                  else F.lit(None).cast("double")).alias("_num"))
+        for f in _FILTER_FIELDS
+    ]))
+    return (_stacked(views).select("Role", stacked.alias("o")).select("Role", "o.*").distinct()
             .orderBy("Role", "Field", F.asc_nulls_first("_num"), F.asc_nulls_first("Value"))
             .drop("_num"))
 
@@ -130,15 +133,14 @@ def drilldown_filter(view: DataFrame, country: str = ALL, anomaly_type: str = AL
     return out
 
 
-def report_filtered_count(views: dict[str, DataFrame], country: str = ALL,
-                          anomaly_type: str = ALL, stage: int | str = ALL) -> DataFrame:
+def report_filtered_count(views, country: str = ALL, anomaly_type: str = ALL,
+                          stage: int | str = ALL) -> DataFrame:
     """Drill-down row count per role after the filters; 0 when nothing matches."""
-    counts = _union_roles({
-        r: drilldown_filter(v, country, anomaly_type, stage).agg(
-            F.count(F.lit(1)).alias("Records"))
-        for r, v in views.items()
-    })
-    return counts.select("Role", F.col("Records").cast("bigint").alias("Records"))
+    stacked = _stacked(views)
+    counts = (drilldown_filter(stacked, country, anomaly_type, stage)
+              .groupBy("Role").agg(F.count(F.lit(1)).alias("Records")))
+    return (_all_roles(stacked.sparkSession).join(counts, "Role", "left")
+            .select("Role", F.coalesce(F.col("Records"), F.lit(0)).cast("bigint").alias("Records")))
 
 
 def scatter_points(filtered_view: DataFrame) -> DataFrame:
