@@ -55,21 +55,39 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+# Default number of buckets of the normalised tables; size it so one bucket of
+# the largest table is a few hundred MB.
+DEFAULT_BUCKETS = 64
+
+
 def create_namespace(spark: SparkSession, namespace: str, tables: dict[str, str],
-                     location: str | None = None) -> list[str]:
-    """Create the namespace and its tables if absent; return qualified table names."""
+                     location: str | None = None,
+                     clustering: dict[str, str] | None = None) -> list[str]:
+    """Create the namespace and its tables if absent; return qualified table names.
+
+    ``clustering`` maps a table to a ``CLUSTERED BY`` clause for bucketed tables.
+    """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(namespace)}{where}")
     names = []
     for table, columns in tables.items():
         qualified = f"{_quote(namespace)}.{_quote(table)}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet")
+        bucketing = (clustering or {}).get(table, "")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet {bucketing}")
         names.append(qualified)
     return names
 
 
-def create_source_schema(spark: SparkSession, namespace: str, location: str | None = None):
-    return create_namespace(spark, namespace, {**SOURCE_TABLES, **QUARANTINE_TABLE}, location)
+def create_source_schema(spark: SparkSession, namespace: str, location: str | None = None,
+                         buckets: int = DEFAULT_BUCKETS):
+    """The six normalised tables, bucketed and sorted by ``PatientID``.
+
+    All six share the bucket count, so rebuilding the wide table joins them
+    bucket by bucket without shuffling any of them.
+    """
+    clause = f"CLUSTERED BY (PatientID) SORTED BY (PatientID) INTO {int(buckets)} BUCKETS"
+    return create_namespace(spark, namespace, {**SOURCE_TABLES, **QUARANTINE_TABLE}, location,
+                            {t: clause for t in SOURCE_TABLES})
 
 
 def create_star_schema(spark: SparkSession, namespace: str, location: str | None = None):

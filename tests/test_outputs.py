@@ -87,3 +87,18 @@ def test_loads_write_consistent_tables(spark, scratch_dir):
     assert rebuilt.count() == accepted
     ids = rebuilt.agg(F.count_distinct("ID")).first()[0]
     assert ids == accepted
+
+
+def test_normalised_tables_join_without_shuffle(spark, scratch_dir):
+    patients = read_intake(spark, data_dir("sf0.001"))
+    loads.source_schema_load(patients, "bucketed_source", location=os.path.join(scratch_dir, "bk"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wide = warehouse.rejoin_normalised(loads.read_normalised(spark, "bucketed_source"))
+        wide.write.format("noop").mode("overwrite").save()
+        plan = wide._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert plan.count("SortMergeJoin") == 5
+    assert "Exchange" not in plan
