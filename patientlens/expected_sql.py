@@ -1,4 +1,4 @@
-"""Reference SQL of the queries, used as an independent check of the Spark plans.
+"""SQL stating the expected result of the queries, an independent check of the Spark plans.
 
 Each ``sql/<query>.sql`` file states what the query of that name returns, in
 DuckDB's SQL dialect, over the input tables registered as views under their

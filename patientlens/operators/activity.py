@@ -3,10 +3,10 @@
 Both analyses follow each account's events in time order.  A window over the
 whole account would put every event of a busy account (a shared ``admin``
 login, a service account) into one task.  Instead events are split into
-(account, day) slices: each slice is ordered by its own window task, and what
-crosses a day boundary — the previous event time, the open session, the
+(account, hour) slices: each slice is ordered by its own window task, and what
+crosses a slice boundary — the previous event time, the open session, the
 running count of failed sign-ins — is carried in a small table with one row
-per (account, day), which is far smaller than the events.  The results are
+per (account, hour), which is far smaller than the events.  The results are
 exactly those of one ordered pass over each account.
 """
 
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_GAP_SECONDS = 900
 DEFAULT_FAILURE_LIMIT = 3
+# Width of the time slices that are ordered independently (any width gives the same results).
+SLICE_UNIT = "hour"
 
 
 EVENT_COLUMNS = ["UserName", "EventTime", "EventID", "Action", "Success"]
@@ -36,14 +38,15 @@ def _seconds_interval(seconds: int) -> Column:
 
 
 def _slice() -> Column:
-    return F.to_date(F.col("EventTime"))
+    """The time slice of an event: its hour, so one busy account-day spans 24 tasks."""
+    return F.date_trunc(SLICE_UNIT, F.col("EventTime"))
 
 
 def _slice_window() -> Window:
     return Window.partitionBy("UserName", "_slice").orderBy("EventTime", "EventID")
 
 
-def _day_window() -> Window:
+def _slices_window() -> Window:
     return Window.partitionBy("UserName").orderBy("_slice")
 
 
@@ -57,7 +60,7 @@ def session_events(activity: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS)
     w = _slice_window()
     events = events.withColumn("_prev", F.lag("EventTime").over(w))
     slices = (events.groupBy("UserName", "_slice").agg(F.max("EventTime").alias("_last"))
-              .withColumn("_prev_slice_last", F.lag("_last").over(_day_window()))
+              .withColumn("_prev_slice_last", F.lag("_last").over(_slices_window()))
               .drop("_last"))
     events = events.join(slices, ["UserName", "_slice"])
     prev = F.coalesce(F.col("_prev"), F.col("_prev_slice_last"))
@@ -70,7 +73,7 @@ def session_events(activity: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS)
     carried = (events.groupBy("UserName", "_slice")
                .agg(F.max(F.when(F.col("_is_start"), F.col("EventTime"))).alias("_slice_start"))
                .withColumn("_carry", F.last("_slice_start", ignorenulls=True).over(
-                   _day_window().rowsBetween(Window.unboundedPreceding, -1)))
+                   _slices_window().rowsBetween(Window.unboundedPreceding, -1)))
                .drop("_slice_start"))
     events = events.join(carried, ["UserName", "_slice"])
     return events.select(
@@ -125,8 +128,8 @@ def login_attempts(activity: DataFrame) -> DataFrame:
 def failure_runs(attempts: DataFrame) -> DataFrame:
     """Each attempt with ``FailureRun``: failures in a row up to and including it.
 
-    A success resets the run to 0.  Runs that continue across day slices are
-    carried from a per-(account, day) summary.
+    A success resets the run to 0.  Runs that continue across time slices are
+    carried from a per-(account, slice) summary.
     """
     attempts = attempts.withColumn("_slice", _slice())
     w = _slice_window()
@@ -137,11 +140,11 @@ def failure_runs(attempts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"),
         F.max(F.when(F.col("Success"), F.col("_rn"))).alias("_last_ok_rn"),
     )
-    day = _day_window()
-    before = day.rowsBetween(Window.unboundedPreceding, -1)
+    slices_w = _slices_window()
+    before = slices_w.rowsBetween(Window.unboundedPreceding, -1)
     slices = (slices
               .withColumn("_trailing", F.col("_n") - F.coalesce(F.col("_last_ok_rn"), F.lit(0)))
-              .withColumn("_cum", F.sum("_n").over(day.rowsBetween(Window.unboundedPreceding, 0))))
+              .withColumn("_cum", F.sum("_n").over(slices_w.rowsBetween(Window.unboundedPreceding, 0))))
     last_ok_slice = F.last(
         F.when(F.col("_last_ok_rn").isNotNull(), F.struct("_cum", "_trailing")),
         ignorenulls=True).over(before)
