@@ -86,7 +86,9 @@ def _versions_per_id(distinct: DataFrame) -> DataFrame:
     feed one plan Spark reuses the distinct rows' shuffle instead of
     recomputing it.
     """
-    return distinct.groupBy("ID").agg(F.count(F.lit(1)).alias("Versions"),
+    # Every distinct row has Copies >= 1; counting through Copies keeps the
+    # count in the shared distinct-row aggregate instead of letting it be pruned.
+    return distinct.groupBy("ID").agg(F.count_if(F.col("Copies") > 0).alias("Versions"),
                                       F.sum("Copies").alias("IdRows"))
 
 
@@ -96,12 +98,15 @@ def quality_gate(patients: DataFrame) -> DataFrame:
     Columns: the 25 intake columns, ``Copies`` and ``Reasons``.
     """
     distinct = distinct_rows(patients)
-    versions = _versions_per_id(distinct).select("ID", "Versions")
-    joined = distinct.join(versions, "ID", "left")
+    versions = _versions_per_id(distinct).select(F.col("ID").alias("_vid"), "Versions")
+    # A NULL-safe join keeps Spark from inferring an "ID is not NULL" filter on
+    # the version side, so both sides share one plan for the distinct rows and
+    # the shuffle behind it is computed once.
+    joined = distinct.join(versions, distinct["ID"].eqNullSafe(versions["_vid"]), "left")
     type_reasons = F.transform(type_violations(), lambda v: v["Reason"])
     key_reasons = F.array_compact(F.array(
         F.when(F.col("ID").isNull(), F.lit(REASON_NULL_KEY)),
-        F.when(F.col("Versions") > 1, F.lit(REASON_CONFLICTING_KEY)),
+        F.when(F.col("ID").isNotNull() & (F.col("Versions") > 1), F.lit(REASON_CONFLICTING_KEY)),
     ))
     reasons = F.array_sort(F.array_distinct(F.concat(key_reasons, type_reasons)))
     return joined.select(*CANONICAL_COLUMNS, "Copies", reasons.alias("Reasons"))
