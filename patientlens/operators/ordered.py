@@ -41,13 +41,27 @@ def default_buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+# Rows sampled per bucket to place the boundaries.  Boundaries only balance
+# the buckets; they never change a result.
+SAMPLE_ROWS_PER_BUCKET = 1000
+
+
 def bucket_column(df: DataFrame, first_order_col: str, buckets: int) -> Column:
-    """Deterministic range bucket (0..buckets-1) of the first ordering column."""
+    """Deterministic range bucket (0..buckets-1) of the first ordering column.
+
+    Boundaries come from approximate quantiles of a sample of about
+    ``SAMPLE_ROWS_PER_BUCKET * buckets`` rows: the quantile sketches of all
+    tasks are merged in one task, so sketching the whole of a very large table
+    would make that merge the bottleneck.
+    """
     if buckets <= 1:
         return F.lit(0)
     key = _sort_number(df, first_order_col)
+    rows = df.count()
+    fraction = min(1.0, SAMPLE_ROWS_PER_BUCKET * buckets / max(rows, 1))
+    sample = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=17)
     probs = [i / buckets for i in range(1, buckets)]
-    row = df.select(F.percentile_approx(key, probs, 10000).alias("q")).first()
+    row = sample.select(F.percentile_approx(key, probs, 10000).alias("q")).first()
     bounds = sorted({b for b in (row["q"] or []) if b is not None and b == b})
     if not bounds:
         return F.lit(0)

@@ -36,3 +36,13 @@ def test_running_count_matches_prefix_sums(spark):
         for _, v, w in sorted(r for r in rows if r[0] == g):
             total += w
             assert got[(g, float(v))] == total
+
+
+def test_sampled_boundaries_keep_the_numbering_exact(spark, monkeypatch):
+    from patientlens.operators import ordered
+    monkeypatch.setattr(ordered, "SAMPLE_ROWS_PER_BUCKET", 20)
+    rows = [(i % 97, i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "a int, b int")
+    got = sorted(dense_number(df, ["a", "b"], "k", buckets=8).collect(), key=lambda r: r.k)
+    assert [r.k for r in got] == list(range(1, 5001))
+    assert [(r.a, r.b) for r in got] == sorted(rows)
