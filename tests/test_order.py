@@ -38,3 +38,18 @@ def test_audit_reports_are_newest_first(spark):
     dates = [r.ChangeDate for r in rows]
     assert dates == sorted(dates, reverse=True)
     assert all(r.ChangeCount > 10 for r in rows)
+
+
+def test_newest_entries_survive_many_copies(spark):
+    from patientlens.operators import audit
+    import datetime as dt
+    base = dt.datetime(2024, 5, 1)
+    # The newest entry is copied 500 times; the next ones once each.
+    rows = [(1000, "UPDATE", "Tumor", 1, "svc", base)] * 500
+    rows += [(i, "INSERT", "Patient", i, "ann", base - dt.timedelta(minutes=i)) for i in range(1, 300)]
+    df = spark.createDataFrame(rows, "LogID long, ActionType string, TableName string, "
+                                     "PatientKey long, ActionBy string, ActionDate timestamp_ntz")
+    got = [r.LogID for r in audit.audit_recent(df, 100).collect()]
+    assert got == [1000] + list(range(1, 100))
+    few = [r.LogID for r in audit.audit_recent(df.filter("LogID <= 5 OR LogID = 1000"), 100).collect()]
+    assert few == [1000, 1, 2, 3, 4, 5]
