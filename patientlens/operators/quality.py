@@ -60,10 +60,11 @@ def check_keys(patients: DataFrame, audit: DataFrame) -> DataFrame:
                  .select(F.lit("duplicate_key").alias("Constraint"),
                          F.col("ID").alias("Key"), "Rows"))
     known = per_id.filter(F.col("ID").isNotNull()).select(F.col("ID").alias("PatientKey"))
+    # Entries are counted per key before the anti-join, so a key referenced by
+    # a large share of the log reaches the join as one row.
     orphans = (audit.filter(F.col("PatientKey").isNotNull())
-               .select("PatientKey", "LogID").distinct()
+               .groupBy("PatientKey").agg(F.count_distinct("LogID").alias("Rows"))
                .join(known, "PatientKey", "left_anti")
-               .groupBy("PatientKey").agg(F.count(F.lit(1)).alias("Rows"))
                .select(F.lit("orphan_key").alias("Constraint"),
                        F.col("PatientKey").alias("Key"), "Rows"))
     return (null_key.unionByName(duplicate).unionByName(orphans)
