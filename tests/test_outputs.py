@@ -49,7 +49,11 @@ def test_positional_rename_rejects_other_widths(spark):
 def test_results_refresh_is_idempotent_and_refuses_own_input(spark, scratch_dir):
     patients = read_intake(spark, data_dir("sf0.001"))
     target = os.path.join(scratch_dir, "results")
+    # Rows left by an earlier, interrupted run: half of another intake's results.
+    stale = rules.detect_anomalies(read_intake(spark, data_dir("odd"))).limit(500)
+    files.cast_results(stale).write.parquet(target)
     first = bag(detection.refresh_results(patients, target).collect())
+    assert first == bag(files.cast_results(rules.detect_anomalies(patients)).collect())
     second = detection.refresh_results(patients, target)
     assert bag(second.collect()) == first
     stored = spark.read.parquet(target)
