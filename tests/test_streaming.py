@@ -55,3 +55,37 @@ def test_audit_and_activity_streams_match_batch(spark, scratch_dir):
     monitors.stream_login_lockouts(stream, f"{work}/log", f"{work}/sink", f"{work}/ck")
     locks = monitors.read_login_lockouts(spark, f"{work}/sink")
     assert bag(locks.collect()) == bag(activity.login_lockouts(read_activity(spark, folder)).collect())
+
+
+def _split_into_files(spark, table, target, parts=6):
+    # Rows arrive in random order across several files; copies may land in different files.
+    from pyspark.sql import functions as F
+    table.withColumn("_r", F.rand(5)).repartition(parts, "_r").drop("_r").write.parquet(target)
+
+
+def test_activity_streams_over_many_batches(spark, scratch_dir):
+    folder = data_dir("odd")
+    work = os.path.join(scratch_dir, "stream_many")
+    incoming = os.path.join(work, "incoming")
+    _split_into_files(spark, read_activity(spark, folder), incoming)
+    stream = monitors.activity_stream(spark, incoming, max_files_per_trigger=1)
+    monitors.stream_activity_sessions(stream, f"{work}/log", f"{work}/sink", f"{work}/ck")
+    sessions = monitors.read_activity_sessions(spark, f"{work}/sink")
+    expected = activity.activity_sessions(read_activity(spark, folder))
+    assert bag(sessions.collect()) == bag(expected.collect())
+
+    stream = monitors.activity_stream(spark, incoming, max_files_per_trigger=1)
+    monitors.stream_login_lockouts(stream, f"{work}/llog", f"{work}/lsink", f"{work}/lck")
+    locks = monitors.read_login_lockouts(spark, f"{work}/lsink")
+    assert bag(locks.collect()) == bag(activity.login_lockouts(read_activity(spark, folder)).collect())
+
+
+def test_bulk_change_stream_over_many_batches(spark, scratch_dir):
+    folder = data_dir("odd")
+    work = os.path.join(scratch_dir, "stream_bulk_many")
+    incoming = os.path.join(work, "incoming")
+    _split_into_files(spark, read_audit(spark, folder), incoming)
+    monitors.stream_bulk_change_counts(monitors.audit_stream(spark, incoming, max_files_per_trigger=1),
+                                       f"{work}/sink", f"{work}/ck")
+    got = monitors.read_bulk_change_alert(spark, f"{work}/sink")
+    assert bag(got.collect()) == bag(audit.bulk_change_alert(read_audit(spark, folder)).collect())
