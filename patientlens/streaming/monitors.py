@@ -129,7 +129,8 @@ def _incremental_by_user(activity_stream: DataFrame, log: str, sink: str, checkp
             earlier = (stored.filter((F.col("epoch") < batch_id) & F.col("_ub").isin(batch_buckets))
                        .select("EventID"))
             fresh = fresh.join(earlier, "EventID", "left_anti")
-        (fresh.withColumn("epoch", F.lit(batch_id)).write.mode("overwrite")
+        # One file per account bucket and batch keeps the log's file count bounded.
+        (fresh.repartition("_ub").withColumn("epoch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("epoch", "_ub").parquet(log))
         new = spark.read.parquet(log).filter(F.col("epoch") == batch_id)
         buckets = [r[0] for r in new.select("_ub").distinct().collect()]
@@ -141,7 +142,7 @@ def _incremental_by_user(activity_stream: DataFrame, log: str, sink: str, checkp
         if published is not None:
             published = published.filter((F.col("epoch") < batch_id) & F.col("_ub").isin(buckets))
         out = refresh(new.select(*columns), history.select(*columns), published)
-        (out.withColumn("_ub", _user_bucket()).withColumn("epoch", F.lit(batch_id))
+        (out.withColumn("_ub", _user_bucket()).repartition("_ub").withColumn("epoch", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch", "_ub").parquet(sink))
 
