@@ -55,6 +55,7 @@ def rename_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column count of the intake as read."""
     return profile.dataset_shape(read_table(spark, data_dir, "patient_records"))
 
 
@@ -78,18 +79,22 @@ rule_untreated_high_burden = _rule(7)
 
 
 def sigma_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, sample deviation and mean + 2 sigma of cost and burden over the whole intake."""
     return rules.sigma_thresholds(_patients(spark, data_dir))
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All seven rules: one result row per intake row and matched rule."""
     return _results(spark, data_dir)
 
 
 def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows matched by each rule (zeros included) and their total."""
     return rules.rule_hit_counts(_patients(spark, data_dir))
 
 
 def cost_regression_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose cost lies more than two residual deviations above a least-squares fit."""
     return regression.cost_regression_outliers(_patients(spark, data_dir))
 
 
@@ -97,50 +102,62 @@ def cost_regression_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact count, mean, deviation, min, quartiles and max of four measures."""
     return profile.summary_statistics(_patients(spark, data_dir))
 
 
 def summary_statistics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four-measure profile with approximate quartiles, in one pass."""
     return profile.summary_statistics_approx(_patients(spark, data_dir))
 
 
 def patients_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intake rows per country, largest first."""
     return profile.patients_by_country(_patients(spark, data_dir))
 
 
 def anomalies_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result rows per anomaly type, largest first."""
     return profile.anomalies_by_type(_results(spark, data_dir))
 
 
 def anomalies_by_country_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result rows per country and anomaly type, largest first."""
     return profile.anomalies_by_country_type(_results(spark, data_dir))
 
 
 def anomalies_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result rows per age band and anomaly type, in band-label order."""
     return profile.anomalies_by_age_group(_results(spark, data_dir))
 
 
 def age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age band of every intake row."""
     return profile.age_groups(_patients(spark, data_dir))
 
 
 def flagged_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flagged patient with its result rows and distinct anomaly types."""
     return profile.flagged_patients(_results(spark, data_dir))
 
 
 def anomaly_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct patients, flagged patients and flagged share per country."""
     return profile.anomaly_rate_by_country(rules.flag_rows(_patients(spark, data_dir)))
 
 
 def flagged_rate_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct patients, flagged patients and flagged share per treatment type."""
     return profile.flagged_rate_by_treatment(rules.flag_rows(_patients(spark, data_dir)))
 
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intake rows matched by each pair of rules together."""
     return profile.rule_overlap(rules.flag_rows(_patients(spark, data_dir)))
 
 
 def approx_flagged_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct flagged patients per country (sketch-based)."""
     return profile.approx_flagged_by_country(_results(spark, data_dir))
 
 
@@ -148,18 +165,22 @@ def approx_flagged_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_patient_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result rows with the patient id replaced by the keyed pseudonym."""
     return access.mask_patient_id(_results(spark, data_dir), masking_secret(spark))
 
 
 def view_admin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The administrator's de-duplicated view of the results."""
     return access.view_admin(_results(spark, data_dir))
 
 
 def view_analyst(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analyst's de-duplicated view of the results."""
     return access.view_analyst(_results(spark, data_dir))
 
 
 def view_viewer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewer's de-duplicated, pseudonymised view of the results."""
     return access.view_viewer(_results(spark, data_dir), masking_secret(spark))
 
 
@@ -172,56 +193,68 @@ def role_view(spark: SparkSession, data_dir: str, role: str = "auditor") -> Data
 
 
 def report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, anomaly types and countries of each role's view."""
     return reports.report_kpis(_views(spark, data_dir))
 
 
 def report_anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Administrator's view rows per hundred intake rows."""
     patients = _patients(spark, data_dir)
     return reports.report_anomaly_rate(access.view_admin(rules.detect_anomalies(patients)), patients)
 
 
 def report_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per anomaly type in each role's view."""
     return reports.report_by_type(_views(spark, data_dir))
 
 
 def report_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per country and share of the total in each role's view."""
     return reports.report_by_country(_views(spark, data_dir))
 
 
 def report_by_country_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per country and anomaly type in each role's view."""
     return reports.report_by_country_type(_views(spark, data_dir))
 
 
 def report_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-year age histogram per anomaly type in each role's view."""
     return reports.report_age_histogram(_views(spark, data_dir))
 
 
 def report_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values offered by the drill-down filters of each role's view."""
     return reports.report_filter_options(_views(spark, data_dir))
 
 
 def report_filtered_count(spark: SparkSession, data_dir: str, country: str = reports.ALL,
                           anomaly_type: str = reports.ALL, stage=reports.ALL) -> DataFrame:
+    """Drill-down rows per role after the country, type and stage filters."""
     return reports.report_filtered_count(_views(spark, data_dir), country, anomaly_type, stage)
 
 
 def drilldown_filter(spark: SparkSession, data_dir: str, country: str = reports.ALL,
                      anomaly_type: str = reports.ALL, stage=reports.ALL) -> DataFrame:
+    """Analyst's view rows matching the country, type and stage filters."""
     view = access.view_analyst(_results(spark, data_dir))
     return reports.drilldown_filter(view, country, anomaly_type, stage)
 
 
 def scatter_points(spark: SparkSession, data_dir: str, country: str = reports.ALL,
                    anomaly_type: str = reports.ALL, stage=reports.ALL) -> DataFrame:
+    """Tumour size against survival with the anomaly type, for the filtered analyst view."""
     return reports.scatter_points(drilldown_filter(spark, data_dir, country, anomaly_type, stage))
 
 
 def role_dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overview numbers per role, with the administrator's anomaly rate."""
     page = dashboard.role_dashboard_overview(_results(spark, data_dir), _patients(spark, data_dir))
     return page.headline
 
 
 def security_panel_report(spark: SparkSession, data_dir: str, role: str = "admin") -> DataFrame:
+    """Administrator's security panel headline; other roles are refused."""
     page = dashboard.security_panel_report(
         role, _results(spark, data_dir), _patients(spark, data_dir), read_audit(spark, data_dir))
     return page.headline
@@ -231,26 +264,32 @@ def security_panel_report(spark: SparkSession, data_dir: str, role: str = "admin
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and repeated patient ids, and audit entries naming no patient."""
     return quality.check_keys(_patients(spark, data_dir), read_audit(spark, data_dir))
 
 
 def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intake values that do not fit their stored type, per row and column."""
     return quality.check_column_types(_patients(spark, data_dir))
 
 
 def data_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct intake rows that cannot be loaded, with every reason."""
     return quality.data_quality_gate(_patients(spark, data_dir))
 
 
 def duplicate_patient_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient ids found in more than one intake row, most repeated first."""
     return quality.duplicate_patient_alert(_patients(spark, data_dir))
 
 
 def duplicate_patient_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated patient ids: harmless copies or conflicting versions."""
     return quality.duplicate_patient_conflicts(_patients(spark, data_dir))
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense numbers over the whole audit trail in time order."""
     numbered = ordered.dense_number(read_audit(spark, data_dir), ["ActionDate", "LogID"], "RowKey")
     return numbered.select("RowKey", "LogID", "ActionDate")
 
@@ -268,54 +307,67 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Patient table of the accepted intake rows."""
     return warehouse.load_patient(_accepted(spark, data_dir))
 
 
 def load_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The RiskFactors table of the accepted intake rows."""
     return warehouse.load_risk_factors(_accepted(spark, data_dir))
 
 
 def load_symptoms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Symptoms table of the accepted intake rows."""
     return warehouse.load_symptoms(_accepted(spark, data_dir))
 
 
 def load_tumor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Tumor table of the accepted intake rows."""
     return warehouse.load_tumor(_accepted(spark, data_dir))
 
 
 def load_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Treatment table of the accepted intake rows."""
     return warehouse.load_treatment(_accepted(spark, data_dir))
 
 
 def load_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Outcome table of the accepted intake rows."""
     return warehouse.load_outcome(_accepted(spark, data_dir))
 
 
 def rejoin_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table rebuilt from the six normalised tables."""
     return warehouse.rejoin_normalised(warehouse.normalised_tables(_accepted(spark, data_dir)))
 
 
 def dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patient dimension, keyed by patient id order."""
     return warehouse.dim_patient(warehouse.load_patient(_accepted(spark, data_dir)))
 
 
 def dim_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk-factor dimension of observed combinations."""
     return warehouse.dim_risk_factors(_accepted(spark, data_dir))
 
 
 def dim_symptoms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symptom dimension of observed combinations."""
     return warehouse.dim_symptoms(_accepted(spark, data_dir))
 
 
 def dim_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The treatment dimension of observed types."""
     return warehouse.dim_treatment(_accepted(spark, data_dir))
 
 
 def fact_patient_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patient health fact with its four dimension keys."""
     return warehouse.star_schema(_accepted(spark, data_dir))["FactPatientHealth"]
 
 
 def star_survival_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients, mean survival and mean burden per treatment type and stage."""
     star = warehouse.star_schema(_accepted(spark, data_dir))
     return warehouse.star_survival_by_treatment(star["FactPatientHealth"], star["DimTreatment"])
 
@@ -344,22 +396,27 @@ def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 newest audit entries, newest first."""
     return audit_ops.audit_recent(read_audit(spark, data_dir))
 
 
 def bulk_change_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account, table, action and day groups with more than ten changes."""
     return audit_ops.bulk_change_alert(read_audit(spark, data_dir))
 
 
 def audit_changes_by_table_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily change volume per changed table and action."""
     return audit_ops.audit_changes_by_table_day(read_audit(spark, data_dir))
 
 
 def patient_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change history of every patient key in the audit trail."""
     return audit_ops.patient_change_history(read_audit(spark, data_dir), _patients(spark, data_dir))
 
 
 def flagged_patient_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged patients with their recorded changes."""
     return audit_ops.flagged_patient_changes(_results(spark, data_dir), read_audit(spark, data_dir))
 
 
@@ -367,18 +424,22 @@ def flagged_patient_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard sessions split after more than 900 idle seconds."""
     return activity.activity_sessions(read_activity(spark, data_dir))
 
 
 def login_lockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts locked by three failed sign-ins in a row."""
     return activity.login_lockouts(read_activity(spark, data_dir))
 
 
 def session_summary_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, events, failed sign-ins and longest session per account."""
     return activity.session_summary_by_user(read_activity(spark, data_dir))
 
 
 def sanitize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed account names without the sign-in form's forbidden characters."""
     from patientlens.functions.scalars import sanitize_text as clean
     return read_activity(spark, data_dir).select("EventID", "UserName",
                                                  clean("UserName").alias("Cleaned"))
@@ -439,6 +500,7 @@ def stream_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_bulk_change_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk-change groups kept by the streaming audit monitor."""
     work = new_work_dir(spark, "stream_bulk")
     source = monitors.audit_stream(spark, data_dir, "audit_trail.parquet")
     monitors.stream_bulk_change_counts(source, f"{work}/sink", f"{work}/checkpoint")
@@ -446,6 +508,7 @@ def stream_bulk_change_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions kept by the streaming sessionizer."""
     work = new_work_dir(spark, "stream_sessions")
     source = monitors.activity_stream(spark, data_dir, "user_activity.parquet")
     monitors.stream_activity_sessions(source, f"{work}/log", f"{work}/sink", f"{work}/checkpoint")
@@ -453,6 +516,7 @@ def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_login_lockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lockouts reported by the streaming detector."""
     work = new_work_dir(spark, "stream_lockouts")
     source = monitors.activity_stream(spark, data_dir, "user_activity.parquet")
     monitors.stream_login_lockouts(source, f"{work}/log", f"{work}/sink", f"{work}/checkpoint")
