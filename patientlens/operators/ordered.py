@@ -70,20 +70,25 @@ def bucket_column(df: DataFrame, first_order_col: str, buckets: int) -> Column:
 
 
 def dense_number(df: DataFrame, order_cols: list[str], out_col: str = "RowKey",
-                 buckets: int | None = None) -> DataFrame:
+                 buckets: int | None = None, partition_cols: list[str] | None = None) -> DataFrame:
     """Number rows 1..n in ``order_cols`` order (ascending, NULLs first).
 
-    Rows equal in every ordering column take adjacent numbers in either order;
+    With ``partition_cols`` the numbering restarts at 1 in every group.  Rows
+    equal in every ordering column take adjacent numbers in either order;
     otherwise the numbering does not depend on how the input is partitioned.
+    The broadcast offset table has one row per (group, bucket).
     """
+    groups = list(partition_cols or [])
     buckets = default_buckets(df) if buckets is None else buckets
     staged = df.withColumn("_bucket", bucket_column(df, order_cols[0], buckets))
-    local_w = Window.partitionBy("_bucket").orderBy(*[F.asc_nulls_first(c) for c in order_cols])
+    local_w = (Window.partitionBy(*groups, "_bucket")
+               .orderBy(*[F.asc_nulls_first(c) for c in order_cols]))
     local = staged.withColumn("_local", F.row_number().over(local_w))
-    sizes = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = staged.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    prior = Window.partitionBy(*groups).orderBy("_bucket")
     offsets = sizes.select(
-        "_bucket", (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset"))
-    out = local.join(F.broadcast(offsets), "_bucket")
+        *groups, "_bucket", (F.sum("_n").over(prior) - F.col("_n")).alias("_offset"))
+    out = local.join(F.broadcast(offsets), [*groups, "_bucket"])
     return out.withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
         "_bucket", "_local", "_offset")
 

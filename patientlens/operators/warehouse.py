@@ -124,13 +124,42 @@ def _null_safe_join(left: DataFrame, dim: DataFrame, columns: list[str]) -> Data
     return joined.select(left["*"], *[dim[c] for c in dim.columns if c not in columns])
 
 
+_DIMENSIONS = (("DimRiskFactors", "RiskKey", DIM_RISK_COLUMNS),
+               ("DimSymptoms", "SymptomKey", DIM_SYMPTOM_COLUMNS),
+               ("DimTreatment", "TreatmentKey", DIM_TREATMENT_COLUMNS))
+
+
+def attribute_dimensions(accepted: DataFrame) -> dict[str, DataFrame]:
+    """The three attribute dimensions from one pass over the rows.
+
+    Every row contributes one combination per dimension, padded to four
+    columns; one ``distinct`` and one numbering restarted per dimension build
+    all three, instead of a pass, a sort and a numbering each.
+    """
+    width = max(len(cols) for _, _, cols in _DIMENSIONS)
+    slots = [f"_a{i}" for i in range(width)]
+    per_dimension = F.array(*[
+        F.struct(F.lit(name).alias("_dim"),
+                 *[(F.col(cols[i]) if i < len(cols) else F.lit(None).cast("string")).alias(slot)
+                   for i, slot in enumerate(slots)])
+        for name, _, cols in _DIMENSIONS
+    ])
+    combos = accepted.select(F.explode(per_dimension).alias("c")).select("c.*").distinct()
+    numbered = dense_number(combos, slots, out_col="_key", partition_cols=["_dim"])
+    dims = {}
+    for name, key, cols in _DIMENSIONS:
+        rows = numbered.filter(F.col("_dim") == name)
+        dims[name] = rows.select(F.col("_key").alias(key),
+                                 *[F.col(slots[i]).alias(c) for i, c in enumerate(cols)])
+    return dims
+
+
 def star_schema(accepted: DataFrame) -> dict[str, DataFrame]:
     """The four dimensions and the fact table built from the accepted rows."""
     keyed = dense_number(accepted, ["ID"], out_col="PatientKey")
     patients = keyed.select("PatientKey", _pid(), "Age", "Gender", "Country")
-    risk = dim_risk_factors(accepted)
-    symptoms = dim_symptoms(accepted)
-    treatment = dim_treatment(accepted)
+    dims = attribute_dimensions(accepted)
+    risk, symptoms, treatment = (dims["DimRiskFactors"], dims["DimSymptoms"], dims["DimTreatment"])
     fact = _null_safe_join(keyed, risk, DIM_RISK_COLUMNS)
     fact = _null_safe_join(fact, symptoms, DIM_SYMPTOM_COLUMNS)
     fact = _null_safe_join(fact, treatment, DIM_TREATMENT_COLUMNS)
