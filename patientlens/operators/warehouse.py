@@ -67,13 +67,27 @@ def load_outcome(accepted: DataFrame) -> DataFrame:
 
 
 def normalised_tables(accepted: DataFrame) -> dict[str, DataFrame]:
+    """The six normalised tables of the accepted rows.
+
+    The five child tables number the same rows in the same order, so one
+    numbering by patient id serves as every child's identity key.
+    """
+    keyed = dense_number(accepted.withColumn("PatientID", F.col("ID").cast("bigint")),
+                         ["PatientID"], out_col="_row_key")
     return {
         "Patient": load_patient(accepted),
-        "RiskFactors": load_risk_factors(accepted),
-        "Symptoms": load_symptoms(accepted),
-        "Tumor": load_tumor(accepted),
-        "Treatment": load_treatment(accepted),
-        "Outcome": load_outcome(accepted),
+        "RiskFactors": keyed.select(F.col("_row_key").alias("RiskID"), "PatientID",
+                                    *RISK_FACTOR_COLUMNS),
+        "Symptoms": keyed.select(F.col("_row_key").alias("SymptomID"), "PatientID",
+                                 *SYMPTOM_COLUMNS),
+        "Tumor": keyed.select(F.col("_row_key").alias("TumorID"), "PatientID",
+                              to_decimal("TumorSize", 5, 2).alias("TumorSize"), "CancerStage"),
+        "Treatment": keyed.select(F.col("_row_key").alias("TreatmentID"), "PatientID",
+                                  "TreatmentType", to_decimal("CostUSD", 10, 2).alias("CostUSD")),
+        "Outcome": keyed.select(F.col("_row_key").alias("OutcomeID"), "PatientID",
+                                to_decimal("SurvivalRate", 5, 2).alias("SurvivalRate"),
+                                "EconomicBurden", "EarlyDiagnosis",
+                                F.col("OralCancerDiagnosis").alias("Diagnosis")),
     }
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from patientlens.operators import quality, warehouse
 from patientlens.plans.catalog import (
-    SOURCE_TABLES, STAR_TABLES, create_source_schema, create_star_schema, qualified,
+    DEFAULT_BUCKETS, SOURCE_TABLES, STAR_TABLES, create_source_schema, create_star_schema,
+    qualified,
 )
 from patientlens.session import materialize, new_work_dir
 
@@ -44,24 +45,28 @@ def _check_source_keys(spark: SparkSession, namespace: str) -> None:
            .filter(F.col("PatientID").isNull() | (F.col("n") > 1)))
     if bad.limit(1).count():
         raise LoadCheckError("Patient has a NULL or repeated PatientID")
-    parents = patient.select("PatientID")
+    children = None
     for child in SOURCE_TABLES:
         if child == "Patient":
             continue
-        rows = spark.table(qualified(namespace, child)).select("PatientID")
-        orphans = rows.filter(F.col("PatientID").isNotNull()).join(parents, "PatientID", "left_anti")
-        if orphans.limit(1).count():
-            raise LoadCheckError(f"{child} has a PatientID without a parent")
+        rows = (spark.table(qualified(namespace, child)).select("PatientID")
+                .filter(F.col("PatientID").isNotNull()).withColumn("_table", F.lit(child)))
+        children = rows if children is None else children.unionByName(rows)
+    orphan = children.join(patient.select("PatientID"), "PatientID", "left_anti").limit(1).collect()
+    if orphan:
+        raise LoadCheckError(f"{orphan[0]['_table']} has a PatientID without a parent")
 
 
 def source_schema_load(patients: DataFrame, namespace: str, location: str | None = None,
-                       fail_on_rejects: bool = False) -> DataFrame:
+                       fail_on_rejects: bool = False, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Validate the intake and load the six normalised tables and the quarantine.
 
+    The tables are bucketed by ``PatientID``; rows are hash-partitioned into
+    the same buckets before writing, so every task writes one bucket file.
     Returns one row per written table with its row count.
     """
     spark = patients.sparkSession
-    create_source_schema(spark, namespace, location)
+    create_source_schema(spark, namespace, location, buckets)
     gate_path = new_work_dir(spark, "quality_gate")
     quality.quality_gate(patients).write.parquet(gate_path)
     gate = spark.read.parquet(gate_path)
@@ -70,7 +75,7 @@ def source_schema_load(patients: DataFrame, namespace: str, location: str | None
         raise LoadCheckError("the intake has rows that cannot be loaded")
     accepted = gate.filter(F.size("Reasons") == 0).drop("Copies", "Reasons")
     for table, df in warehouse.normalised_tables(accepted).items():
-        _replace_table(spark, df, namespace, table)
+        _replace_table(spark, df.repartition(buckets, "PatientID"), namespace, table)
     _replace_table(spark, rejected, namespace, "Quarantine")
     _check_source_keys(spark, namespace)
     return _counts(spark, namespace, list(SOURCE_TABLES) + ["Quarantine"])
