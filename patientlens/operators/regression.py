@@ -3,9 +3,8 @@
 The fit ``cost ~ a + b * size + c * burden`` is solved from second moments
 (means, variances and covariances), which Spark computes in one numerically
 stable aggregation pass.  The 2x2 normal equations are solved inside the plan
-on that single aggregate row, so nothing is collected; the residual deviation
-is a second one-row aggregate.  Both one-row sides are broadcast (their size
-is fixed).
+on that single aggregate row, so nothing is collected; the coefficients and
+the residual deviation reach the row-level filter as scalar subqueries.
 """
 
 from __future__ import annotations
@@ -45,14 +44,14 @@ def cost_fit(training: DataFrame) -> DataFrame:
 def cost_regression_outliers(patients: DataFrame, k: float = 2.0) -> DataFrame:
     """Rows whose cost lies more than ``k`` residual deviations above the fit."""
     training = patients.filter(_finite("CostUSD") & _finite("TumorSize") & _finite("EconomicBurden"))
-    fitted = training.crossJoin(F.broadcast(cost_fit(training))).filter(F.col("_a").isNotNull())
-    predicted = (F.col("_a") + F.col("_b") * F.col("TumorSize").cast("double")
-                 + F.col("_c") * F.col("EconomicBurden").cast("double"))
-    scored = fitted.select(
+    fit = cost_fit(training)
+    a, b, c = (fit.select(name).scalar() for name in ("_a", "_b", "_c"))
+    predicted = (a + b * F.col("TumorSize").cast("double")
+                 + c * F.col("EconomicBurden").cast("double"))
+    scored = training.select(
         F.col("ID").cast("bigint").alias("ID"), F.col("CostUSD").cast("double").alias("CostUSD"),
         predicted.alias("Predicted"),
         (F.col("CostUSD").cast("double") - predicted).alias("Residual"))
-    spread = scored.agg(F.stddev_samp("Residual").alias("_s"))
-    return (scored.crossJoin(F.broadcast(spread))
-            .filter(F.col("Residual") > F.lit(float(k)) * F.col("_s"))
-            .select("ID", "CostUSD", "Predicted", "Residual"))
+    spread = scored.agg(F.stddev_samp("Residual")).scalar()
+    # A fit that is not unique gives NULL coefficients, so no row passes.
+    return scored.filter(F.col("Residual") > F.lit(float(k)) * spread)

@@ -51,13 +51,13 @@ def report_anomaly_rate(admin_view: DataFrame, population: DataFrame | int) -> D
     """
     rows = admin_view.agg(F.count(F.lit(1)).alias("AdminRows"))
     if isinstance(population, DataFrame):
-        pop = population.agg(F.count(F.lit(1)).alias("Population"))
+        pop = population.agg(F.count(F.lit(1))).scalar()
     else:
-        pop = rows.sparkSession.createDataFrame([(int(population),)], "Population bigint")
-    return rows.crossJoin(pop).select(
+        pop = F.lit(int(population))
+    return rows.select(
         F.col("AdminRows").cast("bigint").alias("AdminRows"),
-        F.col("Population").cast("bigint").alias("Population"),
-        rate_pct(F.col("AdminRows"), F.col("Population")).alias("RatePct"),
+        pop.cast("bigint").alias("Population"),
+        rate_pct(F.col("AdminRows"), pop.cast("bigint")).alias("RatePct"),
     )
 
 

@@ -2,8 +2,9 @@
 
 A rule is a label plus a predicate over the canonical intake columns.  Rules 5
 and 7 compare against ``mean + k * sample standard deviation`` of a measure over
-the whole input; those statistics come from one aggregate that yields exactly
-one row, which is broadcast to every task (its size is fixed at one row).
+the whole input; both thresholds are scalar subqueries over one global
+aggregate (Spark merges them into a single pass), so each task receives two
+numbers, and the scan can already use them to skip row groups.
 
 Detection is a single pass over the intake: every rule is evaluated on the same
 row, the labels of the rules that hold are collected in an array and exploded,
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from patientlens.schemas import RESULT_COLUMNS
 
-# Names of the threshold columns produced by ``threshold_row``.
+# Names of the thresholds produced by ``threshold_row`` and ``thresholds``.
 COST_THRESHOLD = "_cost_threshold"
 BURDEN_THRESHOLD = "_burden_threshold"
 
@@ -33,9 +34,11 @@ NO_TREATMENT = "No Treatment"
 
 @dataclass(frozen=True)
 class Rule:
+    """A labelled predicate; ``predicate`` receives the thresholds by name."""
+
     number: int
     label: str
-    predicate: Callable[[], Column]
+    predicate: Callable[[dict], Column]
     needs_thresholds: bool = False
 
 
@@ -46,19 +49,19 @@ def _untreated() -> Column:
 # The seven rules with their labels, as the results table stores them.
 DEFAULT_RULES: tuple[Rule, ...] = (
     Rule(1, "Cancer Diagnosed but No Treatment",
-         lambda: (F.col("OralCancerDiagnosis") == "Yes") & _untreated()),
+         lambda t: (F.col("OralCancerDiagnosis") == "Yes") & _untreated()),
     Rule(2, "Early Stage with Low Survival Rate",
-         lambda: F.col("CancerStage").isin(1, 2) & (F.col("SurvivalRate") < 70)),
+         lambda t: F.col("CancerStage").isin(1, 2) & (F.col("SurvivalRate") < 70)),
     Rule(3, "No Treatment but High Cost",
-         lambda: _untreated() & (F.col("CostUSD") > 50000)),
+         lambda t: _untreated() & (F.col("CostUSD") > 50000)),
     Rule(4, "Stage 4 with High Survival Rate",
-         lambda: (F.col("CancerStage") == 4) & (F.col("SurvivalRate") > 25)),
+         lambda t: (F.col("CancerStage") == 4) & (F.col("SurvivalRate") > 25)),
     Rule(5, "Statistical Cost Outlier",
-         lambda: F.col("CostUSD") > F.col(COST_THRESHOLD), needs_thresholds=True),
+         lambda t: F.col("CostUSD") > t[COST_THRESHOLD], needs_thresholds=True),
     Rule(6, "Young Patient with Advanced Cancer",
-         lambda: (F.col("Age") < 30) & (F.col("CancerStage") >= 3)),
+         lambda t: (F.col("Age") < 30) & (F.col("CancerStage") >= 3)),
     Rule(7, "High Economic Burden with No Treatment",
-         lambda: _untreated() & (F.col("EconomicBurden") > F.col(BURDEN_THRESHOLD)),
+         lambda t: _untreated() & (F.col("EconomicBurden") > t[BURDEN_THRESHOLD]),
          needs_thresholds=True),
 )
 
@@ -109,13 +112,15 @@ def threshold_row(patients: DataFrame, k: float = 2.0) -> DataFrame:
     )
 
 
-def with_thresholds(patients: DataFrame, k: float = 2.0) -> DataFrame:
-    """Attach the whole-input thresholds to every row.
+def thresholds(patients: DataFrame, k: float = 2.0) -> dict[str, Column]:
+    """The whole-input thresholds as scalar subqueries, by name."""
+    row = threshold_row(patients, k)
+    return {COST_THRESHOLD: row.select(COST_THRESHOLD).scalar(),
+            BURDEN_THRESHOLD: row.select(BURDEN_THRESHOLD).scalar()}
 
-    The threshold side is a global aggregate and therefore exactly one row, so
-    broadcasting it is safe at any input size.
-    """
-    return patients.crossJoin(F.broadcast(threshold_row(patients, k)))
+
+def _thresholds_for(patients: DataFrame, rules, k: float) -> dict[str, Column]:
+    return thresholds(patients, k) if any(r.needs_thresholds for r in rules) else {}
 
 
 def result_projection(anomalies: DataFrame) -> list[Column]:
@@ -128,37 +133,38 @@ def result_projection(anomalies: DataFrame) -> list[Column]:
 
 def apply_rule(patients: DataFrame, rule: Rule, k: float = 2.0) -> DataFrame:
     """Rows matched by one rule, in the result layout."""
-    source = with_thresholds(patients, k) if rule.needs_thresholds else patients
-    flagged = source.filter(rule.predicate()).withColumn("AnomalyType", F.lit(rule.label))
+    flagged = (patients.filter(rule.predicate(_thresholds_for(patients, (rule,), k)))
+               .withColumn("AnomalyType", F.lit(rule.label)))
     return flagged.select(result_projection(flagged))
 
 
-def anomaly_labels(rules=DEFAULT_RULES) -> Column:
+def anomaly_labels(rules=DEFAULT_RULES, limits: dict | None = None) -> Column:
     """Array of the labels of every rule that holds for the row (possibly empty)."""
-    return F.array_compact(F.array(*[F.when(r.predicate(), F.lit(r.label)) for r in rules]))
+    limits = limits or {}
+    return F.array_compact(F.array(*[F.when(r.predicate(limits), F.lit(r.label)) for r in rules]))
 
 
 def detect_anomalies(patients: DataFrame, rules=DEFAULT_RULES, k: float = 2.0) -> DataFrame:
     """Bag union of all rules: one row per input row and matched rule."""
     rules = tuple(rules)
-    source = with_thresholds(patients, k) if any(r.needs_thresholds for r in rules) else patients
-    flagged = source.select("*", F.explode(anomaly_labels(rules)).alias("AnomalyType"))
+    labels = anomaly_labels(rules, _thresholds_for(patients, rules, k))
+    flagged = patients.select("*", F.explode(labels).alias("AnomalyType"))
     return flagged.select(result_projection(flagged))
 
 
 def flag_rows(patients: DataFrame, rules=DEFAULT_RULES, k: float = 2.0) -> DataFrame:
     """Every input row with the array of labels it matched (``AnomalyTypes``)."""
     rules = tuple(rules)
-    source = with_thresholds(patients, k) if any(r.needs_thresholds for r in rules) else patients
-    return source.select(*patients.columns, anomaly_labels(rules).alias("AnomalyTypes"))
+    labels = anomaly_labels(rules, _thresholds_for(patients, rules, k))
+    return patients.select(*patients.columns, labels.alias("AnomalyTypes"))
 
 
 def rule_hit_counts(patients: DataFrame, rules=DEFAULT_RULES, k: float = 2.0) -> DataFrame:
     """Matches per rule, zero counts included, with the total over all rules."""
     rules = tuple(rules)
-    source = with_thresholds(patients, k) if any(r.needs_thresholds for r in rules) else patients
-    counts = source.agg(*[
-        F.count_if(F.coalesce(r.predicate(), F.lit(False))).alias(f"c{r.number}")
+    limits = _thresholds_for(patients, rules, k)
+    counts = patients.agg(*[
+        F.count_if(F.coalesce(r.predicate(limits), F.lit(False))).alias(f"c{r.number}")
         for r in rules
     ])
     total = sum((F.col(f"c{r.number}") for r in rules), F.lit(0).cast("bigint"))

@@ -2,7 +2,7 @@
 
 Each page is built from the stored anomaly results, the intake (for the rate's
 population) and, for the security panel, the audit trail.  Headline numbers
-are one-row aggregates joined together, so a page is one Spark query per
+are scalar subqueries over their panels, so a page is one Spark query per
 panel rather than a pandas frame holding the whole view.
 """
 
@@ -30,11 +30,10 @@ def role_dashboard_overview(results: DataFrame, patients: DataFrame) -> Page:
     """
     views = access.report_views(results)
     kpis = reports.report_kpis(views)
-    population = patients.agg(F.count(F.lit(1)).alias("_population"))
-    headline = kpis.crossJoin(F.broadcast(population)).select(
+    population = patients.agg(F.count(F.lit(1))).scalar()
+    headline = kpis.select(
         "Role", "TotalAnomalies", "AnomalyTypes", "Countries",
-        F.when(F.col("Role") == "admin",
-               reports.rate_pct(F.col("TotalAnomalies"), F.col("_population")))
+        F.when(F.col("Role") == "admin", reports.rate_pct(F.col("TotalAnomalies"), population))
         .cast("double").alias("RatePct"),
     )
     return Page(headline, {
@@ -54,24 +53,17 @@ def security_panel_report(role: str | None, results: DataFrame, patients: DataFr
     duplicates = quality.duplicate_patient_alert(patients)
     bulk = audit_ops.bulk_change_alert(audit, bulk_threshold)
     newest = audit_ops.audit_recent(audit, recent)
-    one_row = [
-        admin.agg(F.count(F.lit(1)).alias("TotalAnomalies"),
-                  F.count_distinct("Country").alias("Countries")),
-        patients.agg(F.count(F.lit(1)).alias("_population")),
-        duplicates.agg(F.count(F.lit(1)).alias("DuplicateIds")),
-        bulk.agg(F.count(F.lit(1)).alias("BulkChangeGroups")),
-        newest.agg(F.count(F.lit(1)).alias("RecentEntries")),
-    ]
-    headline = one_row[0]
-    for part in one_row[1:]:
-        headline = headline.crossJoin(F.broadcast(part))
-    headline = headline.select(
+    # Each headline number is a scalar subquery over its own panel.
+    counts = admin.agg(F.count(F.lit(1)).alias("TotalAnomalies"),
+                       F.count_distinct("Country").alias("Countries"))
+    population = patients.agg(F.count(F.lit(1))).scalar()
+    headline = counts.select(
         F.col("TotalAnomalies").cast("bigint").alias("TotalAnomalies"),
-        reports.rate_pct(F.col("TotalAnomalies"), F.col("_population")).alias("RatePct"),
+        reports.rate_pct(F.col("TotalAnomalies"), population).alias("RatePct"),
         F.col("Countries").cast("bigint").alias("Countries"),
-        F.col("DuplicateIds").cast("bigint").alias("DuplicateIds"),
-        F.col("BulkChangeGroups").cast("bigint").alias("BulkChangeGroups"),
-        F.col("RecentEntries").cast("bigint").alias("RecentEntries"),
+        duplicates.agg(F.count(F.lit(1))).scalar().cast("bigint").alias("DuplicateIds"),
+        bulk.agg(F.count(F.lit(1))).scalar().cast("bigint").alias("BulkChangeGroups"),
+        newest.agg(F.count(F.lit(1))).scalar().cast("bigint").alias("RecentEntries"),
     )
     by_country_type = reports.report_by_country_type({"admin": admin}).drop("Role")
     return Page(headline, {

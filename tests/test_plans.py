@@ -1,5 +1,7 @@
 """Plan shape: scans, pruning, no Python UDFs, role view columns, ordering."""
 
+import re
+
 from patientlens import queries
 from patientlens.operators import access, profile, rules
 from patientlens.sources.intake import read_intake
@@ -11,8 +13,13 @@ def _plan(df) -> str:
 
 
 def test_detection_reads_the_intake_twice_with_pruned_columns(spark):
-    plan = _plan(rules.detect_anomalies(read_intake(spark, data_dir("sf0.001"))))
-    assert plan.count("FileScan parquet") == 2
+    df = rules.detect_anomalies(read_intake(spark, data_dir("sf0.001")))
+    df.collect()
+    plan = _plan(df)
+    # The plan text repeats subqueries; the distinct scans are the flags and the thresholds.
+    scans = set(re.findall(r"FileScan parquet \[([^\]]*)\]", plan))
+    assert len(scans) == 2
+    assert "ReusedSubquery" in plan
     assert "Tobacco_Use" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
