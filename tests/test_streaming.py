@@ -89,3 +89,37 @@ def test_bulk_change_stream_over_many_batches(spark, scratch_dir):
                                        f"{work}/sink", f"{work}/ck")
     got = monitors.read_bulk_change_alert(spark, f"{work}/sink")
     assert bag(got.collect()) == bag(audit.bulk_change_alert(read_audit(spark, folder)).collect())
+
+
+def test_late_events_merge_sessions_and_move_locks(spark, scratch_dir):
+    import datetime as dt
+    base = dt.datetime(2024, 6, 1, 10, 0, 0)
+    schema = ("EventID long, UserName string, EventTime timestamp_ntz, Action string, "
+              "Success boolean, Page string")
+    batches = [
+        # Two sessions 1700 s apart, and two failed sign-ins.
+        [(1, "u", base, "view", True, "Overview Dashboard"),
+         (2, "u", base + dt.timedelta(seconds=1700), "view", True, "Overview Dashboard"),
+         (10, "v", base, "login", False, None),
+         (11, "v", base + dt.timedelta(seconds=60), "login", False, None)],
+        # A late event in between joins both sessions; a late failure before the
+        # others completes three in a row.
+        [(3, "u", base + dt.timedelta(seconds=850), "filter", True, "Anomaly Analysis"),
+         (12, "v", base - dt.timedelta(seconds=60), "login", False, None)],
+        # A later success and a copy of an earlier event change nothing.
+        [(13, "v", base + dt.timedelta(seconds=120), "login", True, None),
+         (1, "u", base, "view", True, "Overview Dashboard")],
+    ]
+    work = os.path.join(scratch_dir, "stream_late")
+    incoming = os.path.join(work, "incoming")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(incoming, f"b{i}"))
+    stream = monitors.activity_stream(spark, incoming + "/*", max_files_per_trigger=1)
+    monitors.stream_activity_sessions(stream, f"{work}/log", f"{work}/sink", f"{work}/ck")
+    sessions = [tuple(r) for r in monitors.read_activity_sessions(spark, f"{work}/sink").collect()]
+    assert [s for s in sessions if s[0] == "u"] == [("u", base, base + dt.timedelta(seconds=1700), 3)]
+    assert spark.read.parquet(f"{work}/sink").select("epoch").distinct().count() == 3
+    stream = monitors.activity_stream(spark, incoming + "/*", max_files_per_trigger=1)
+    monitors.stream_login_lockouts(stream, f"{work}/llog", f"{work}/lsink", f"{work}/lck")
+    locks = [tuple(r) for r in monitors.read_login_lockouts(spark, f"{work}/lsink").collect()]
+    assert locks == [("v", base + dt.timedelta(seconds=60), 11)]
