@@ -16,7 +16,6 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from patientlens.session import checkpoint_dir, materialize
 
@@ -138,19 +137,19 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     added = [c for c in ("n_lines", "n_dropped") if c in docs.columns]
     docs = docs.drop(*added)
     maps = materialize(keep_bitmaps(docs, min_chars, min_docs), "bitmaps")
-    at = docs.columns.index("text")
+    schema = docs.withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}).schema
+    at, names = docs.columns.index("text"), schema.names
 
     def run(batches):
         for batch in batches:
-            texts = [t if k is None else kept_lines(t, k)
-                     for t, k in zip(batch.column(at).to_pylist(), batch.column(batch.num_columns - 1).to_pylist())]
-            columns = batch.columns[:-1]
+            columns = batch.column(0).flatten()
+            texts = [t if k is None else kept_lines(t, k) for t, k in zip(columns[at].to_pylist(), batch.column(3).to_pylist())]
             columns[at] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+            yield pa.RecordBatch.from_arrays([*columns, batch.column(1), batch.column(2)], names)
 
     text = F.col("row.text")
     n_lines = F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1, F.lit(1))
     rows = docs.select(F.struct("*").alias("row"))  # whatever the columns are called
-    joined = rows.join(maps, F.col("row.doc_id") == F.col("doc_id"), "left").select(
-        "row.*", n_lines.cast("long").alias("n_lines"), F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"), "keep")
-    return joined.mapInArrow(run, T.StructType(joined.schema.fields[:-1]))
+    return rows.join(maps, F.col("row.doc_id") == F.col("doc_id"), "left").select(
+        "row", n_lines.cast("long").alias("n_lines"), F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
+        "keep").mapInArrow(run, schema)

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patientlens.llm import language, lines, mixing, pieces, simhash
+from patientlens.llm import language, lines, mixing, neighbours, pieces, quality, simhash, surrogates, tokenfiles
+from patientlens.session import masking_secret
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +29,32 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors found for every hundredth one."""
+    return neighbours.nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of each document under a model of those labelled good, and whether to keep it."""
+    trusted = spark.read.parquet(f"{folder}/labels.parquet").filter("quality = 1 AND coalesce(toxic, 0) = 0")
+    return quality.classify(_documents(spark, folder), trusted)
+
+
+def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with made-up names, addresses, numbers and secrets, and how many were replaced.
+
+    The key is the deployment's masking secret.
+    """
+    replaced = surrogates.replace_entities(_documents(spark, folder).select("doc_id", "text"), masking_secret(spark).encode()[:64])
+    return replaced.select("doc_id", "text", "n_replaced")
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, as read back from the written files: place and number of its ids, and their CRC-32."""
+    files = tokenfiles.write_token_files(_documents(spark, folder), _tokenizer("word_bpe_49k.json"), end_id=2)
+    return tokenfiles.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each document and its group: linked by 2 or fewer differing bits, 3-word shingles."""
     found = simhash.near_duplicates(_documents(spark, folder), shingle=3, threshold=2)
