@@ -11,7 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -30,14 +30,13 @@ def _grams(word: str, n: int) -> list[str]:
 def train(docs: DataFrame, docs_per_language: int = 1000) -> dict[int, dict[str, dict[str, int]]]:
     """Counts of words (at 0) and of character n-grams (at n), each by language.
 
-    ``docs`` has ``doc_id``, ``text`` and ``lang``; rows without text or lang teach nothing.  At most
+    ``docs`` has ``doc_id``, ``text`` and ``lang``; rows without any of them teach nothing.  About
     ``docs_per_language`` documents of each language are read, chosen by a hash of their id, so the
     model has a bounded size and can be sent to every task.
     """
-    usable = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("doc_id", "lang").withColumn("_rank", F.row_number().over(by_hash))
-              .filter(F.col("_rank") <= docs_per_language).select("doc_id").distinct())
+    usable = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
+    share = usable.groupBy("lang").agg((docs_per_language / F.count("*")).alias("share"))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53))
 
     def count(batches):
         counts = Counter()
@@ -53,7 +52,7 @@ def train(docs: DataFrame, docs_per_language: int = 1000) -> dict[int, dict[str,
             [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.string(), pa.int64()))],
             ["lang", "n", "unit", "times"])
 
-    totals = (usable.join(chosen, "doc_id", "left_semi").select("text", "lang")
+    totals = (usable.join(share, "lang").filter(draw < F.col("share")).select("text", "lang")
               .mapInArrow(count, "lang string, n int, unit string, times long")
               .groupBy("lang", "n", "unit").agg(F.sum("times").alias("times"))
               .filter(F.col("times") >= MIN_WORD_COUNT).toArrow())

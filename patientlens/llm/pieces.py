@@ -11,6 +11,7 @@ from __future__ import annotations
 import codecs
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -133,8 +134,8 @@ class Pieces:
         words = [self._words(t.replace(SPACE, " ")) for t in texts]
         new = set().union(*words).difference(self.known)
         if len(self.known) + len(new) > WORDS_KEPT:
-            self.known.clear()
-            new = set().union(*words)
+            self.known = dict(islice(self.known.items(), WORDS_KEPT // 2))  # common words came first
+            new = set().union(*words).difference(self.known)
         if new:
             self._learn(list(new))
         return [b"".join(map(self.known.__getitem__, of)) for of in words]

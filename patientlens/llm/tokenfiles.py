@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import struct
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +33,7 @@ WITH_CHECKSUMS = 0x80
 ENTRY, FOOTER = struct.Struct("<III"), struct.Struct("<IBI")
 LEVEL = 3
 READ_AT_ONCE = 8 << 20
-WORDS_KEPT = 400_000  # words whose ids a task remembers at a time
+WORDS_KEPT = 800_000  # words whose ids a task remembers at a time
 
 
 class Encoder:
@@ -65,7 +68,7 @@ class Encoder:
         piece = part.lower()
         if not piece.isascii():
             piece = piece.encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
 
     def _learn(self, words: Iterable[str]) -> None:
         others = []
@@ -84,12 +87,18 @@ class Encoder:
         words = [t.replace("\n", " ").split(" ") for t in texts]
         new = set().union(*words).difference(self.known)
         if len(self.known) + len(new) > WORDS_KEPT:
-            self.known.clear()
-            new = set().union(*words)
+            self.known = dict(islice(self.known.items(), WORDS_KEPT // 2))  # common words came first
+            new = set().union(*words).difference(self.known)
         self._learn(new)
         return [b"".join(map(self.known.__getitem__, of)) for of in words]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """Kept between the tasks of one worker, with the words that it knows."""
+    return Encoder(definition)
+
+
 def write_frames(out, documents: Iterable[tuple[int, bytes]]) -> tuple[int, int]:
     """Write documents, sorted by id, to an open file; returns how many, and the bytes of all ids."""
     compressor, table, ids, size = zstandard.ZstdCompressor(level=LEVEL), [], [], 0
@@ -156,7 +165,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
         definition = file.read()
 
     def write(batches):
-        encoder, last, firsts = Encoder(definition), np.array([end_id], "<u4").tobytes(), []
+        encoder, last, firsts = _encoder(definition), np.array([end_id], "<u4").tobytes(), []
 
         def documents():
             for batch in batches:
