@@ -1,120 +1,62 @@
 """Dense numbering and running totals over a global order, without a single task.
 
 A global ``row_number()`` window moves the whole table into one partition.
-Instead each row gets a *bucket*: the ordering key is mapped to an
-order-preserving number, approximate quantiles of that number give bucket
-boundaries, and the boundaries are fixed in the plan as literals.  Because the
-bucket is a deterministic expression, every branch of the plan (and every task
-retry after a lost executor) assigns the same bucket to the same row.  Each
-bucket is numbered by its own window task, and per-bucket totals — one small
-row per bucket — become offsets that are broadcast back.  The broadcast side
-holds at most ``buckets`` rows, whatever the data size.
+Here Spark range-partitions the rows by all ordering columns, so even many rows
+that share the first one spread over tasks.  The sorted rows are stored once
+with the number of their range and their place in it; the sizes of the ranges,
+one small row each, then give every range its offset.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from patientlens.session import materialize
 
-def _sort_number(df: DataFrame, name: str) -> Column:
-    """A number that never decreases when the column's value increases (NULL lowest)."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        num = F.unix_micros(c.cast("timestamp")).cast("double")
-    elif isinstance(dtype, T.DateType):
-        num = F.unix_date(c).cast("double")
-    elif isinstance(dtype, T.StringType):
-        # First seven UTF-8 bytes as a big-endian number: binary order preserved.
-        prefix = F.rpad(F.hex(F.substring(c.cast("binary"), 1, 7)), 14, "0")
-        num = F.conv(prefix, 16, 10).cast("double")
-    elif isinstance(dtype, T.BooleanType):
-        num = c.cast("int").cast("double")
-    else:
-        num = c.cast("double")
-    return F.coalesce(num, F.lit(float("-inf")))
+_PLACE_BITS = 33  # monotonically_increasing_id keeps the place below the partition number
 
 
-def default_buckets(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def in_ranges(df: DataFrame, order_cols: list[str]) -> DataFrame:
+    """The rows, stored, with ``_range`` and ``_place`` (from 0) in ascending order, NULLs first."""
+    order = [F.asc_nulls_first(c) for c in order_cols]
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = materialize(ranges.withColumn("_id", F.monotonically_increasing_id()), "ranges")
+    return (stored.withColumn("_range", F.shiftright("_id", _PLACE_BITS))
+            .withColumn("_place", F.col("_id").bitwiseAND((1 << _PLACE_BITS) - 1)).drop("_id"))
 
 
-# Rows sampled per bucket to place the boundaries.  Boundaries only balance
-# the buckets; they never change a result.
-SAMPLE_ROWS_PER_BUCKET = 1000
-
-
-def bucket_column(df: DataFrame, first_order_col: str, buckets: int) -> Column:
-    """Deterministic range bucket (0..buckets-1) of the first ordering column.
-
-    Boundaries come from approximate quantiles of a sample of about
-    ``SAMPLE_ROWS_PER_BUCKET * buckets`` rows: the quantile sketches of all
-    tasks are merged in one task, so sketching the whole of a very large table
-    would make that merge the bottleneck.
-    """
-    if buckets <= 1:
-        return F.lit(0)
-    key = _sort_number(df, first_order_col)
-    rows = df.count()
-    fraction = min(1.0, SAMPLE_ROWS_PER_BUCKET * buckets / max(rows, 1))
-    sample = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=17)
-    probs = [i / buckets for i in range(1, buckets)]
-    row = sample.select(F.percentile_approx(key, probs, 10000).alias("q")).first()
-    bounds = sorted({b for b in (row["q"] or []) if b is not None and b == b})
-    if not bounds:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]),
-                           lambda b: b < key))
-
-
-def dense_number(df: DataFrame, order_cols: list[str], out_col: str = "RowKey",
-                 buckets: int | None = None, partition_cols: list[str] | None = None) -> DataFrame:
+def dense_number(df: DataFrame, order_cols: list[str], out_col: str = "RowKey") -> DataFrame:
     """Number rows 1..n in ``order_cols`` order (ascending, NULLs first).
 
-    With ``partition_cols`` the numbering restarts at 1 in every group.  Rows
-    equal in every ordering column take adjacent numbers in either order;
+    Rows equal in every ordering column take adjacent numbers in either order;
     otherwise the numbering does not depend on how the input is partitioned.
-    The broadcast offset table has one row per (group, bucket).
+    The broadcast offset table has one row per range.
     """
-    groups = list(partition_cols or [])
-    buckets = default_buckets(df) if buckets is None else buckets
-    staged = df.withColumn("_bucket", bucket_column(df, order_cols[0], buckets))
-    local_w = (Window.partitionBy(*groups, "_bucket")
-               .orderBy(*[F.asc_nulls_first(c) for c in order_cols]))
-    local = staged.withColumn("_local", F.row_number().over(local_w))
-    sizes = staged.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    prior = Window.partitionBy(*groups).orderBy("_bucket")
-    offsets = sizes.select(
-        *groups, "_bucket", (F.sum("_n").over(prior) - F.col("_n")).alias("_offset"))
-    out = local.join(F.broadcast(offsets), [*groups, "_bucket"])
-    return out.withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
-        "_bucket", "_local", "_offset")
+    rows = in_ranges(df, order_cols)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_range").count().select(
+        "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    number = (F.col("_offset") + F.col("_place") + 1).cast("bigint")
+    return rows.join(F.broadcast(offsets), "_range").withColumn(out_col, number).drop(
+        "_range", "_place", "_offset")
 
 
 def running_count(df: DataFrame, partition_cols: list[str], order_cols: list[str],
-                  weight_col: str, out_col: str = "cum", buckets: int | None = None,
-                  boundary_source: DataFrame | None = None) -> DataFrame:
+                  weight_col: str, out_col: str = "cum") -> DataFrame:
     """Inclusive running sum of ``weight_col`` per ``partition_cols`` in ``order_cols`` order.
 
     ``order_cols`` should make rows of a group unique (as after a group-by on
-    them).  Bucket boundaries are sampled from ``boundary_source`` when given
-    (any table with the same first ordering column, e.g. the rows before they
-    were aggregated), which saves computing ``df`` once more just for them.
+    them).  Each range of a group is summed by its own task.
     """
-    buckets = default_buckets(df) if buckets is None else buckets
-    source = df if boundary_source is None else boundary_source
-    staged = df.withColumn("_bucket", bucket_column(source, order_cols[0], buckets))
-    local_w = (Window.partitionBy(*partition_cols, "_bucket")
-               .orderBy(*[F.asc_nulls_first(c) for c in order_cols])
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = staged.withColumn("_local", F.sum(weight_col).over(local_w))
-    slices = staged.groupBy(*partition_cols, "_bucket").agg(F.sum(weight_col).alias("_slice"))
-    prior_w = Window.partitionBy(*partition_cols).orderBy("_bucket")
-    offsets = slices.select(
-        *partition_cols, "_bucket",
-        (F.sum("_slice").over(prior_w) - F.col("_slice")).alias("_offset"))
-    out = local.join(F.broadcast(offsets), [*partition_cols, "_bucket"])
-    return out.withColumn(out_col, F.col("_offset") + F.col("_local")).drop(
-        "_bucket", "_local", "_offset")
+    rows = in_ranges(df, [*partition_cols, *order_cols])
+    within = (Window.partitionBy(*partition_cols, "_range").orderBy("_place")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = (Window.partitionBy(*partition_cols).orderBy("_range")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = rows.groupBy(*partition_cols, "_range").agg(F.sum(weight_col).alias("_slice")).select(
+        *partition_cols, "_range", F.coalesce(F.sum("_slice").over(before), F.lit(0)).alias("_offset"))
+    return (rows.withColumn(out_col, F.sum(weight_col).over(within))
+            .join(offsets, [*partition_cols, "_range"])
+            .withColumn(out_col, F.col(out_col) + F.col("_offset"))
+            .drop("_range", "_place", "_offset"))

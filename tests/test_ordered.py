@@ -1,5 +1,6 @@
 """Dense numbering and running totals against a brute-force order."""
 
+import datetime
 import random
 
 from patientlens.operators.ordered import dense_number, running_count
@@ -12,7 +13,7 @@ def test_dense_number_is_partition_independent(spark):
     df = spark.createDataFrame(rows, "a int, b int")
     expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
     for parts in (1, 7):
-        got = dense_number(df.repartition(parts), ["a", "b"], "k", buckets=5).collect()
+        got = dense_number(df.repartition(parts), ["a", "b"], "k").collect()
         ordered = sorted(got, key=lambda r: r.k)
         assert [r.k for r in ordered] == list(range(1, len(rows) + 1))
         assert [(r.a, r.b) for r in ordered] == expected
@@ -21,7 +22,7 @@ def test_dense_number_is_partition_independent(spark):
 def test_dense_number_on_text_keys(spark):
     words = ["", "a", "ab", "abc", "b", "ba", "Z", "é", "ée", None, "abcdefgh", "abcdefgi"]
     df = spark.createDataFrame([(w,) for w in words], "w string")
-    got = sorted(dense_number(df, ["w"], "k", buckets=4).collect(), key=lambda r: r.k)
+    got = sorted(dense_number(df, ["w"], "k").collect(), key=lambda r: r.k)
     expected = [None] + sorted((w for w in words if w is not None), key=lambda s: s.encode())
     assert [r.w for r in got] == expected
 
@@ -30,7 +31,7 @@ def test_running_count_matches_prefix_sums(spark):
     rng = random.Random(3)
     rows = [(g, float(v), rng.randint(1, 5)) for g in ("x", "y") for v in rng.sample(range(1000), 300)]
     df = spark.createDataFrame(rows, "g string, v double, w long")
-    got = {(r.g, r.v): r.cum for r in running_count(df, ["g"], ["v"], "w", buckets=6).collect()}
+    got = {(r.g, r.v): r.cum for r in running_count(df, ["g"], ["v"], "w").collect()}
     for g in ("x", "y"):
         total = 0
         for _, v, w in sorted(r for r in rows if r[0] == g):
@@ -38,11 +39,16 @@ def test_running_count_matches_prefix_sums(spark):
             assert got[(g, float(v))] == total
 
 
-def test_sampled_boundaries_keep_the_numbering_exact(spark, monkeypatch):
-    from patientlens.operators import ordered
-    monkeypatch.setattr(ordered, "SAMPLE_ROWS_PER_BUCKET", 20)
-    rows = [(i % 97, i) for i in range(5000)]
-    df = spark.createDataFrame(rows, "a int, b int")
-    got = sorted(dense_number(df, ["a", "b"], "k", buckets=8).collect(), key=lambda r: r.k)
-    assert [r.k for r in got] == list(range(1, 5001))
-    assert [(r.a, r.b) for r in got] == sorted(rows)
+def test_one_busy_value_and_a_clock_change(spark):
+    """Times without zone keep their order in a session zone whose clocks change."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        start = datetime.datetime(2025, 3, 9)
+        rows = [(start + datetime.timedelta(minutes=k % 600 if k % 3 else 0), k) for k in range(3000)]
+        df = spark.createDataFrame(rows, "t timestamp_ntz, n int")
+        got = sorted(dense_number(df, ["t", "n"], "k").collect(), key=lambda r: r.k)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r.k for r in got] == list(range(1, 3001))
+    assert [(r.t, r.n) for r in got] == sorted(rows)
