@@ -24,31 +24,17 @@ def unique_entries(audit: DataFrame) -> DataFrame:
     return audit.select(*AUDIT_COLUMNS).distinct()
 
 
-# Widest raw window probed before falling back to de-duplicating the whole log.
-RECENT_PROBE_LIMIT = 100_000
-
-
 def audit_recent(audit: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` newest entries by ``ActionDate``, ties by ``LogID``, newest first.
 
-    De-duplicating the whole log to keep 100 rows would shuffle all of it.
-    Instead the newest ``m`` raw rows are taken (each task keeps only its own
-    newest ``m``), starting with ``m = n``: if they hold at least ``n``
-    distinct entries, every older entry ranks below ``n`` distinct ones, so
-    the answer lies inside them.  Copies shrink a window, so ``m`` is widened
-    until it holds ``n`` entries or covers the log; only a window wider than
-    ``RECENT_PROBE_LIMIT`` rows falls back to a full de-duplication.
+    Only the two ordering columns are de-duplicated; the ``n`` newest pairs are
+    then joined back to their rows.
     """
     order = [F.desc("ActionDate"), F.desc("LogID")]
-    rows = audit.select(*AUDIT_COLUMNS)
-    m = n
-    while m <= RECENT_PROBE_LIMIT:
-        window = rows.orderBy(*order).limit(m)
-        probe = window.agg(F.count(F.lit(1)).alias("rows"),
-                           F.count_distinct("LogID").alias("entries")).first()
-        if probe["entries"] >= n or probe["rows"] < m:
-            return window.distinct().orderBy(*order).limit(n)
-        m *= 4
+    newest = (audit.select("ActionDate", "LogID").distinct().orderBy(*order).limit(n)
+              .toDF("_date", "_id"))
+    rows = audit.join(F.broadcast(newest), audit["LogID"].eqNullSafe(newest["_id"])
+                      & audit["ActionDate"].eqNullSafe(newest["_date"]), "left_semi")
     return unique_entries(rows).orderBy(*order).limit(n)
 
 

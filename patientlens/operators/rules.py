@@ -42,6 +42,11 @@ class Rule:
     needs_thresholds: bool = False
 
 
+def _above(name: str, limit: float) -> Column:
+    """Above the limit; NaN is, and saying so keeps file statistics that ignore it from hiding rows."""
+    return (F.col(name) > limit) | F.isnan(name)
+
+
 def _untreated() -> Column:
     return F.col("TreatmentType") == NO_TREATMENT
 
@@ -53,9 +58,9 @@ DEFAULT_RULES: tuple[Rule, ...] = (
     Rule(2, "Early Stage with Low Survival Rate",
          lambda t: F.col("CancerStage").isin(1, 2) & (F.col("SurvivalRate") < 70)),
     Rule(3, "No Treatment but High Cost",
-         lambda t: _untreated() & (F.col("CostUSD") > 50000)),
+         lambda t: _untreated() & _above("CostUSD", 50000)),
     Rule(4, "Stage 4 with High Survival Rate",
-         lambda t: (F.col("CancerStage") == 4) & (F.col("SurvivalRate") > 25)),
+         lambda t: (F.col("CancerStage") == 4) & _above("SurvivalRate", 25)),
     Rule(5, "Statistical Cost Outlier",
          lambda t: F.col("CostUSD") > t[COST_THRESHOLD], needs_thresholds=True),
     Rule(6, "Young Patient with Advanced Cancer",

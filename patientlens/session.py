@@ -45,6 +45,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     fallback = f"{warehouse}/_patientlens_checkpoints"
     spark.sparkContext.setCheckpointDir(fallback)
@@ -72,22 +74,8 @@ SECRET_CONF = "spark.patientlens.maskingSecret"
 
 
 def masking_secret(spark: SparkSession) -> str:
-    """The deployment's masking secret.
-
-    Taken from the ``spark.patientlens.maskingSecret`` setting when present;
-    otherwise a random secret is created once in the shared checkpoint folder
-    and reused by every later run that shares that folder.
-    """
-    configured = spark.conf.get(SECRET_CONF, None)
-    if configured:
-        return configured
-    location = f"{checkpoint_dir(spark)}/patientlens/masking_secret"
-    try:
-        return spark.read.text(location).first()[0]
-    except Exception:
-        secret = uuid.uuid4().hex + uuid.uuid4().hex
-        try:
-            spark.createDataFrame([(secret,)], "value string").coalesce(1).write.text(location)
-        except Exception:
-            pass
-        return spark.read.text(location).first()[0]
+    """The deployment's masking secret, from ``spark.patientlens.maskingSecret``; it must be set."""
+    secret = spark.conf.get(SECRET_CONF, None)
+    if not secret:
+        raise RuntimeError(f"set {SECRET_CONF} to a secret; pseudonyms can be reversed with it")
+    return secret

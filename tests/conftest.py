@@ -5,17 +5,19 @@ import pytest
 
 from patientlens.session import build_session
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 
 def data_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    conf["spark.patientlens.maskingSecret"] = "made up for the tests"
     conf["spark.sql.warehouse.dir"] = os.path.join(scratch, "warehouse")
     session = build_session("local[*]", "patientlens-tests", conf)
     session.sparkContext.setLogLevel("ERROR")
