@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from patientlens.functions.scalars import to_decimal
 from patientlens.operators.ordered import dense_number
+from patientlens.session import materialize
 from patientlens.schemas import CANONICAL_COLUMNS, RISK_FACTOR_COLUMNS, SYMPTOM_COLUMNS
 
 DIM_RISK_COLUMNS = ["TobaccoUse", "AlcoholConsumption", "HPVInfection", "BetelQuidUse"]
@@ -72,8 +73,8 @@ def normalised_tables(accepted: DataFrame) -> dict[str, DataFrame]:
     The five child tables number the same rows in the same order, so one
     numbering by patient id serves as every child's identity key.
     """
-    keyed = dense_number(accepted.withColumn("PatientID", F.col("ID").cast("bigint")),
-                         ["PatientID"], out_col="_row_key")
+    keyed = materialize(dense_number(accepted.withColumn("PatientID", F.col("ID").cast("bigint")),
+                                     ["PatientID"], out_col="_row_key"), "keyed_patients")
     return {
         "Patient": load_patient(accepted),
         "RiskFactors": keyed.select(F.col("_row_key").alias("RiskID"), "PatientID",
@@ -143,47 +144,26 @@ _DIMENSIONS = (("DimRiskFactors", "RiskKey", DIM_RISK_COLUMNS),
                ("DimTreatment", "TreatmentKey", DIM_TREATMENT_COLUMNS))
 
 
-def attribute_dimensions(accepted: DataFrame) -> dict[str, DataFrame]:
-    """The three attribute dimensions from one pass over the rows.
+def star_schema(accepted: DataFrame) -> dict[str, DataFrame]:
+    """The four dimensions and the fact table built from the accepted rows.
 
-    Every row contributes one combination per dimension, padded to four
-    columns; one ``distinct`` and one numbering restarted per dimension build
-    all three, instead of a pass, a sort and a numbering each.
+    Each dimension is stored before the fact is joined to it.  Its size is then
+    known, so Spark broadcasts a small one from the start instead of shuffling
+    patients on a few flags.
     """
-    width = max(len(cols) for _, _, cols in _DIMENSIONS)
-    slots = [f"_a{i}" for i in range(width)]
-    per_dimension = F.array(*[
-        F.struct(F.lit(name).alias("_dim"),
-                 *[(F.col(cols[i]) if i < len(cols) else F.lit(None).cast("string")).alias(slot)
-                   for i, slot in enumerate(slots)])
-        for name, _, cols in _DIMENSIONS
-    ])
-    combos = accepted.select(F.explode(per_dimension).alias("c")).select("c.*").distinct()
-    numbered = dense_number(combos, slots, out_col="_key", partition_cols=["_dim"])
-    dims = {}
-    for name, key, cols in _DIMENSIONS:
-        rows = numbered.filter(F.col("_dim") == name)
-        dims[name] = rows.select(F.col("_key").alias(key),
-                                 *[F.col(slots[i]).alias(c) for i, c in enumerate(cols)])
-    return dims
-
-
-def star_schema(accepted: DataFrame) -> dict[str, DataFrame]:
-    """The four dimensions and the fact table built from the accepted rows."""
-    keyed = dense_number(accepted, ["ID"], out_col="PatientKey")
+    keyed = materialize(dense_number(accepted, ["ID"], out_col="PatientKey"), "keyed_patients")
     patients = keyed.select("PatientKey", _pid(), "Age", "Gender", "Country")
-    dims = attribute_dimensions(accepted)
-    risk, symptoms, treatment = (dims["DimRiskFactors"], dims["DimSymptoms"], dims["DimTreatment"])
-    fact = _null_safe_join(keyed, risk, DIM_RISK_COLUMNS)
-    fact = _null_safe_join(fact, symptoms, DIM_SYMPTOM_COLUMNS)
-    fact = _null_safe_join(fact, treatment, DIM_TREATMENT_COLUMNS)
+    dims = {name: materialize(_combination_dimension(accepted, columns, key), "dimensions")
+            for name, key, columns in _DIMENSIONS}
+    fact = keyed
+    for name, _, columns in _DIMENSIONS:
+        fact = _null_safe_join(fact, dims[name], columns)
     fact = fact.select(
         F.col("PatientKey").alias("FactID"), "PatientKey", "RiskKey", "SymptomKey",
         "TreatmentKey", to_decimal("TumorSize", 5, 2).alias("TumorSize"), "CancerStage",
         to_decimal("SurvivalRate", 5, 2).alias("SurvivalRate"), "EconomicBurden",
     )
-    return {"DimPatient": patients, "DimRiskFactors": risk, "DimSymptoms": symptoms,
-            "DimTreatment": treatment, "FactPatientHealth": fact}
+    return {"DimPatient": patients, **dims, "FactPatientHealth": fact}
 
 
 def fact_orphans(star: dict[str, DataFrame]) -> DataFrame:
@@ -209,3 +189,10 @@ def star_survival_by_treatment(fact: DataFrame, treatment_dim: DataFrame) -> Dat
             .select("TreatmentType", "CancerStage",
                     F.col("Patients").cast("bigint").alias("Patients"),
                     "AvgSurvival", "AvgBurden"))
+
+
+LOADERS = {"Patient": load_patient, "RiskFactors": load_risk_factors, "Symptoms": load_symptoms,
+           "Tumor": load_tumor, "Treatment": load_treatment, "Outcome": load_outcome}
+DIMENSION_LOADERS = {"DimPatient": lambda accepted: dim_patient(load_patient(accepted)),
+                     "DimRiskFactors": dim_risk_factors, "DimSymptoms": dim_symptoms,
+                     "DimTreatment": dim_treatment}

@@ -3,11 +3,12 @@
 ``source_schema_load`` validates the intake once, writes the accepted rows to
 the shared work folder (which cuts the lineage, so the six loads, the key
 numbering and the checks all read one materialised table instead of repeating
-the validation), replaces the six normalised tables and the quarantine, and
-fails if a loaded key is NULL, repeated or has no parent.
+the validation), fails if a key is NULL or repeated, and only then replaces the
+six normalised tables and the quarantine.
 
-``star_schema_load`` rebuilds the wide rows from the normalised tables, writes
-the four dimensions and the fact, and fails if a fact key has no parent.
+``star_schema_load`` rebuilds the wide rows from the normalised tables, builds
+the four dimensions and the fact, fails if a fact key has no parent, and then
+replaces the tables.
 Reruns replace every table, so they never append.
 """
 
@@ -39,22 +40,37 @@ def _counts(spark: SparkSession, namespace: str, tables) -> DataFrame:
     return spark.createDataFrame(rows, "TableName string, Rows bigint")
 
 
-def _check_source_keys(spark: SparkSession, namespace: str) -> None:
-    patient = spark.table(qualified(namespace, "Patient"))
-    bad = (patient.groupBy("PatientID").agg(F.count(F.lit(1)).alias("n"))
-           .filter(F.col("PatientID").isNull() | (F.col("n") > 1)))
-    if bad.limit(1).count():
-        raise LoadCheckError("Patient has a NULL or repeated PatientID")
-    children = None
-    for child in SOURCE_TABLES:
-        if child == "Patient":
-            continue
-        rows = (spark.table(qualified(namespace, child)).select("PatientID")
-                .filter(F.col("PatientID").isNotNull()).withColumn("_table", F.lit(child)))
-        children = rows if children is None else children.unionByName(rows)
-    orphan = children.join(patient.select("PatientID"), "PatientID", "left_anti").limit(1).collect()
-    if orphan:
-        raise LoadCheckError(f"{orphan[0]['_table']} has a PatientID without a parent")
+def _check_keys(accepted: DataFrame) -> None:
+    """Raise unless every row has an id of its own; the six tables then agree, as all come from these rows."""
+    bad = (accepted.groupBy("ID").agg(F.count(F.lit(1)).alias("n"))
+           .filter(F.col("ID").isNull() | (F.col("n") > 1)))
+    if not bad.isEmpty():
+        raise LoadCheckError("the patients to load have a NULL or repeated id")
+
+
+def load_source_table(accepted: DataFrame, table: str, namespace: str, location: str | None = None,
+                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Check the keys of the accepted rows, replace one normalised table and return what it stores."""
+    spark = accepted.sparkSession
+    _check_keys(accepted)
+    create_source_schema(spark, namespace, location, buckets)
+    rows = warehouse.LOADERS[table](accepted)
+    _replace_table(spark, rows.repartition(buckets, "PatientID"), namespace, table)
+    return spark.table(qualified(namespace, table))
+
+
+def load_star_table(accepted: DataFrame, table: str, namespace: str, location: str | None = None) -> DataFrame:
+    """Check keys, replace one table of the star schema and return what it stores."""
+    spark = accepted.sparkSession
+    _check_keys(accepted)
+    rows = warehouse.star_schema(accepted)[table] if table == "FactPatientHealth" else warehouse.DIMENSION_LOADERS[table](accepted)
+    rows = materialize(rows, "star_table")
+    keys = [c for c in rows.columns if c.endswith("Key")]
+    if not rows.filter(" OR ".join(f"{c} IS NULL" for c in keys)).isEmpty():
+        raise LoadCheckError(f"{table} has a row without a key")
+    create_star_schema(spark, namespace, location)
+    _replace_table(spark, rows, namespace, table)
+    return spark.table(qualified(namespace, table))
 
 
 def source_schema_load(patients: DataFrame, namespace: str, location: str | None = None,
@@ -74,10 +90,10 @@ def source_schema_load(patients: DataFrame, namespace: str, location: str | None
     if fail_on_rejects and rejected.limit(1).count():
         raise LoadCheckError("the intake has rows that cannot be loaded")
     accepted = gate.filter(F.size("Reasons") == 0).drop("Copies", "Reasons")
+    _check_keys(accepted)
     for table, df in warehouse.normalised_tables(accepted).items():
         _replace_table(spark, df.repartition(buckets, "PatientID"), namespace, table)
     _replace_table(spark, rejected, namespace, "Quarantine")
-    _check_source_keys(spark, namespace)
     return _counts(spark, namespace, list(SOURCE_TABLES) + ["Quarantine"])
 
 
@@ -92,12 +108,9 @@ def star_schema_load(spark: SparkSession, source_namespace: str, namespace: str,
     wide = materialize(warehouse.rejoin_normalised(read_normalised(spark, source_namespace)),
                        "star_input")
     star = warehouse.star_schema(wide)
-    for table in ("DimPatient", "DimRiskFactors", "DimSymptoms", "DimTreatment"):
-        _replace_table(spark, star[table], namespace, table)
-    written = {t: spark.table(qualified(namespace, t)) for t in STAR_TABLES
-               if t != "FactPatientHealth"}
-    _replace_table(spark, star["FactPatientHealth"], namespace, "FactPatientHealth")
-    written["FactPatientHealth"] = spark.table(qualified(namespace, "FactPatientHealth"))
-    if warehouse.fact_orphans(written).limit(1).count():
+    star["FactPatientHealth"] = materialize(star["FactPatientHealth"], "fact")
+    if not warehouse.fact_orphans(star).isEmpty():
         raise LoadCheckError("FactPatientHealth has a key without a parent")
+    for table in STAR_TABLES:
+        _replace_table(spark, star[table], namespace, table)
     return _counts(spark, namespace, STAR_TABLES)

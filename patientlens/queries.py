@@ -306,34 +306,46 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(quality.accepted_rows(_patients(spark, data_dir)), "accepted_rows")
 
 
+def _source_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Load one normalised table in a new namespace; the stored rows."""
+    work = new_work_dir(spark, "source_table")
+    return loads.load_source_table(_accepted(spark, data_dir), table, _namespace(work, "patient_source"), work)
+
+
+def _star_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Load one table of the star schema in a new namespace; the stored rows."""
+    work = new_work_dir(spark, "star_table")
+    return loads.load_star_table(_accepted(spark, data_dir), table, _namespace(work, "patient_dwh"), work)
+
+
 def load_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Patient table of the accepted intake rows."""
-    return warehouse.load_patient(_accepted(spark, data_dir))
+    return _source_table(spark, data_dir, "Patient")
 
 
 def load_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RiskFactors table of the accepted intake rows."""
-    return warehouse.load_risk_factors(_accepted(spark, data_dir))
+    return _source_table(spark, data_dir, "RiskFactors")
 
 
 def load_symptoms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Symptoms table of the accepted intake rows."""
-    return warehouse.load_symptoms(_accepted(spark, data_dir))
+    return _source_table(spark, data_dir, "Symptoms")
 
 
 def load_tumor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Tumor table of the accepted intake rows."""
-    return warehouse.load_tumor(_accepted(spark, data_dir))
+    return _source_table(spark, data_dir, "Tumor")
 
 
 def load_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Treatment table of the accepted intake rows."""
-    return warehouse.load_treatment(_accepted(spark, data_dir))
+    return _source_table(spark, data_dir, "Treatment")
 
 
 def load_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Outcome table of the accepted intake rows."""
-    return warehouse.load_outcome(_accepted(spark, data_dir))
+    return _source_table(spark, data_dir, "Outcome")
 
 
 def rejoin_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,27 +355,27 @@ def rejoin_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient dimension, keyed by patient id order."""
-    return warehouse.dim_patient(warehouse.load_patient(_accepted(spark, data_dir)))
+    return _star_table(spark, data_dir, "DimPatient")
 
 
 def dim_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk-factor dimension of observed combinations."""
-    return warehouse.dim_risk_factors(_accepted(spark, data_dir))
+    return _star_table(spark, data_dir, "DimRiskFactors")
 
 
 def dim_symptoms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symptom dimension of observed combinations."""
-    return warehouse.dim_symptoms(_accepted(spark, data_dir))
+    return _star_table(spark, data_dir, "DimSymptoms")
 
 
 def dim_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treatment dimension of observed types."""
-    return warehouse.dim_treatment(_accepted(spark, data_dir))
+    return _star_table(spark, data_dir, "DimTreatment")
 
 
 def fact_patient_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient health fact with its four dimension keys."""
-    return warehouse.star_schema(_accepted(spark, data_dir))["FactPatientHealth"]
+    return _star_table(spark, data_dir, "FactPatientHealth")
 
 
 def star_survival_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -472,10 +484,11 @@ def jdbc_batch_write(spark: SparkSession, data_dir: str) -> DataFrame:
     real URL to ``sources.database.write_results_jdbc`` in production.
     """
     url = _embedded_database(new_work_dir(spark, "jdbc"))
-    database.write_results_jdbc(_results(spark, data_dir), url, "SparkAnomalyResults",
+    results = materialize(_results(spark, data_dir), "results")  # few connections don't slow detection down
+    database.write_results_jdbc(results, url, "SparkAnomalyResults",
                                 batch_size=500, float_as_text=True)
     stored = database.read_jdbc_query(
-        spark, url, database.all_rows_query("SparkAnomalyResults", "VARCHAR(4000)", True))
+        spark, url, database.all_rows_query("SparkAnomalyResults"))
     return database.typed_results(stored)
 
 

@@ -28,6 +28,7 @@ from pyspark.sql.utils import AnalysisException
 
 from patientlens.operators import activity, rules
 from patientlens.schemas import ACTIVITY_SCHEMA, AUDIT_SCHEMA
+from patientlens.sources.files import is_folder
 from patientlens.sources.intake import rename_positional
 
 USER_BUCKETS = 64
@@ -35,9 +36,14 @@ USER_BUCKETS = 64
 
 def stream_table(spark: SparkSession, folder: str, schema: T.StructType,
                  file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files arriving in ``folder`` (optionally filtered by name)."""
+    """A stream of the Parquet files arriving in ``folder`` (optionally filtered by name).
+
+    If ``file_glob`` names a folder, as a table of many files is, its files are streamed.
+    """
     reader = spark.readStream.schema(schema)
-    if file_glob:
+    if file_glob and is_folder(spark, f"{folder}/{file_glob}"):
+        folder = f"{folder}/{file_glob}"
+    elif file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -104,7 +110,9 @@ def _user_bucket() -> F.Column:
 def _stored_events(spark: SparkSession, log: str) -> DataFrame | None:
     try:
         return spark.read.parquet(log)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -67,7 +67,7 @@ def test_database_copy_round_trip(spark):
     database.write_results_jdbc(results, url, "Results", batch_size=500, float_as_text=True)
     database.write_results_jdbc(results, url, "Results", batch_size=500, float_as_text=True)
     back = database.typed_results(database.read_jdbc_query(
-        spark, url, database.all_rows_query("Results", "VARCHAR(4000)", True)))
+        spark, url, database.all_rows_query("Results")))
     assert bag(back.collect()) == bag(results.collect())
     admin = database.typed_results(database.read_jdbc_query(
         spark, url, database.admin_view_query("Results", "VARCHAR(4000)", True)))
@@ -106,3 +106,59 @@ def test_normalised_tables_join_without_shuffle(spark, scratch_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert plan.count("SortMergeJoin") == 5
     assert "Exchange" not in plan
+
+
+def test_long_text_survives_the_database_copy_or_is_refused(spark):
+    results = rules.detect_anomalies(read_intake(spark, data_dir("sf0.001"))).limit(3)
+    results = results.withColumn("Country", F.repeat(F.lit("x"), 5000))
+    url = "jdbc:derby:memory:longtext;create=true"
+    database.write_results_jdbc(results, url, "Results", float_as_text=True)
+    back = database.read_jdbc_query(spark, url, database.all_rows_query("Results"))
+    assert {len(r["Country"]) for r in back.collect()} == {5000}
+    with pytest.raises(database.TextTooLongError):
+        database.refuse_long_text(spark, url, "Results", 4000)
+
+
+def test_a_parallel_read_returns_each_row_once(spark):
+    results = rules.detect_anomalies(read_intake(spark, data_dir("odd")))
+    url = "jdbc:derby:memory:parts;create=true"
+    database.write_results_jdbc(results, url, "Results", float_as_text=True)
+    back = database.read_jdbc_parts(spark, url, "Results", parts=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert bag(database.typed_results(back).collect()) == bag(results.collect())
+
+
+@pytest.mark.parametrize("form", ["{}", "file:{}", "file://{}/"])
+def test_a_job_never_replaces_its_input(spark, scratch_dir, form):
+    table = os.path.join(scratch_dir, f"with space {len(form)}")
+    spark.range(5).write.parquet(table)
+    with pytest.raises(files.OverwriteOwnInputError):
+        files.replace_parquet(spark.read.parquet(table), form.format(table))
+    assert spark.read.parquet(table).count() == 5
+
+
+def test_a_failed_run_leaves_the_old_results(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "kept")
+    files.replace_parquet(spark.range(5), target)
+    with pytest.raises(Exception):
+        files.replace_parquet(spark.range(5).select(F.raise_error(F.lit("stopped")).alias("id")), target)
+    assert spark.read.parquet(target).count() == 5
+    files.replace_parquet(spark.range(7), target)
+    assert spark.read.parquet(target).count() == 7
+
+
+def test_a_wrong_width_fails_whatever_is_read(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "csv24")
+    files.write_csv(odd_text_rows(spark).drop("OralCancerDiagnosis"), target)
+    for read in (lambda df: df.select("ID").collect(), lambda df: df.count()):
+        with pytest.raises(Exception):
+            read(files.read_intake_csv(spark, target))
+
+
+def test_a_bad_key_stops_a_load_before_it_replaces_the_table(spark, scratch_dir):
+    accepted = quality.accepted_rows(read_intake(spark, data_dir("sf0.001")))
+    place = os.path.join(scratch_dir, "one_table")
+    before = loads.load_source_table(accepted, "Patient", "one_table", place, buckets=4).count()
+    with pytest.raises(loads.LoadCheckError):
+        loads.load_source_table(accepted.union(accepted.limit(1)), "Patient", "one_table", place, buckets=4)
+    assert loads.load_source_table(accepted, "Patient", "one_table", place, buckets=4).count() == before

@@ -3,6 +3,8 @@
 import os
 import shutil
 
+import pytest
+from patientlens import queries
 from patientlens.operators import activity, audit, rules
 from patientlens.schemas import STAGING_SCHEMA
 from patientlens.sources.intake import read_activity, read_audit, read_intake
@@ -123,3 +125,14 @@ def test_late_events_merge_sessions_and_move_locks(spark, scratch_dir):
     monitors.stream_login_lockouts(stream, f"{work}/llog", f"{work}/lsink", f"{work}/lck")
     locks = [tuple(r) for r in monitors.read_login_lockouts(spark, f"{work}/lsink").collect()]
     assert locks == [("v", base + dt.timedelta(seconds=60), 11)]
+
+
+@pytest.mark.parametrize("name", ["stream_bulk_change_alert", "stream_login_lockouts"])
+def test_a_table_of_many_files_is_streamed_in_full(spark, scratch_dir, name):
+    """A large table is a folder of part files."""
+    source = data_dir("sf0.001")
+    folder = f"{scratch_dir}/{name}_parts"
+    for table in ("audit_trail", "user_activity"):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    run = getattr(queries, name)
+    assert bag(run(spark, folder).collect()) == bag(run(spark, source).collect())
