@@ -3,7 +3,8 @@
 Each ``sql/<query>.sql`` file states what the query of that name returns, in
 DuckDB's SQL dialect, over the input tables registered as views under their
 table names (``patient_records``, ``audit_trail``, ``user_activity``).  The
-tests run both and compare the rows.
+tests run both and compare the rows.  ``{name}`` stands for the common table
+expression in ``sql/shared/<name>.sql``.
 """
 
 from __future__ import annotations
@@ -18,7 +19,10 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    for part in (SQL_DIR / "shared").glob("*.sql"):
+        text = text.replace(f"{{{part.stem}}}", part.read_text().rstrip())
+    return text
 
 
 def all_sql() -> dict[str, str]:

@@ -83,19 +83,19 @@ def role_views(results: DataFrame, secret: str) -> dict[str, DataFrame]:
     return {"admin": admin, "analyst": analyst, "viewer": viewer}
 
 
-def report_views(results: DataFrame) -> DataFrame:
-    """All three views in one table, tagged with ``Role``, for the aggregate reports.
+def report_views(results: DataFrame, roles: tuple[str, ...] = ROLES) -> DataFrame:
+    """The views of some roles in one table, tagged with ``Role``.
 
     Every result row is expanded into one row per role holding only the
     columns that role sees (the others are NULL), and a single ``distinct``
-    de-duplicates all three views at once: one read of the results and one
+    de-duplicates all views at once: one read of the results and one
     shuffle instead of one per view.
 
     The pseudonym is one-to-one, so the viewer's view has exactly the rows of
     the same distinct projection with ``PatientID`` in place of
     ``MaskedPatientID``.  Reports only count rows and group by country, type,
     stage and age, so they use that projection and skip encrypting every id;
-    no report returns an id column.
+    never show the viewer's rows of this table with their ids.
     """
     viewer_rows = ["PatientID", "Country", "Age", "CancerStage", "TreatmentType", "AnomalyType"]
     visible = {"admin": ADMIN_COLUMNS, "analyst": ANALYST_COLUMNS, "viewer": viewer_rows}
@@ -104,7 +104,7 @@ def report_views(results: DataFrame) -> DataFrame:
         F.struct(F.lit(role).alias("Role"), *[
             (F.col(c) if c in cols else F.lit(None).cast(types[c])).alias(c)
             for c in ADMIN_COLUMNS])
-        for role, cols in visible.items()
+        for role, cols in visible.items() if role in roles
     ])
     return results.select(F.explode(per_role).alias("v")).select("v.*").distinct()
 
@@ -122,3 +122,13 @@ def stack_views(views: dict[str, DataFrame]) -> DataFrame:
 
 def tag_role(view: DataFrame, role: str) -> DataFrame:
     return view.withColumn("Role", F.lit(role))
+
+
+def reidentification_risk(results: DataFrame, k: int = 5) -> DataFrame:
+    """Combinations of what a viewer sees of a patient that fewer than ``k`` patients share.
+
+    The pseudonym is one-to-one, so ids are counted without encrypting them.
+    """
+    return (results.groupBy("Country", "Age", "CancerStage", "TreatmentType")
+            .agg(F.count_distinct("PatientID").alias("Patients"))
+            .filter((F.col("Patients") >= 1) & (F.col("Patients") < k)))

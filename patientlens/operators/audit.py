@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patientlens.operators.activity import login_lockouts, unique_events
 from patientlens.schemas import AUDIT_COLUMNS
 
 
@@ -104,3 +105,44 @@ def flagged_patient_changes(anomalies: DataFrame, audit: DataFrame) -> DataFrame
                     F.coalesce(F.col("Changes"), F.lit(0)).cast("bigint").alias("Changes"),
                     F.coalesce(F.col("Actors"), F.lit(0)).cast("bigint").alias("Actors"),
                     F.col("LastChange")))
+
+
+def audit_reconciliation(audit: DataFrame, patients: DataFrame) -> DataFrame:
+    """Patients whose last logged change disagrees with the intake.
+
+    The last entry about a patient is the newest by ``ActionDate``, then ``LogID``.  Copies of an entry
+    don't change it.
+    """
+    last = (audit.filter((F.col("TableName") == "Patient") & F.col("PatientKey").isNotNull())
+            .groupBy("PatientKey").agg(F.max(F.struct("ActionDate", "LogID", "ActionType")).alias("last")))
+    present = patients.filter("ID IS NOT NULL").select(F.col("ID").alias("PatientKey")).distinct().withColumn("_present", F.lit(True))
+    deleted, there = F.col("last.ActionType") == "DELETE", F.col("_present").isNotNull()
+    finding = F.when(deleted & there, "deleted_but_present").when(~deleted & ~there, "logged_but_missing")
+    return (last.join(present, "PatientKey", "left").withColumn("Finding", finding).filter("Finding IS NOT NULL")
+            .select("PatientKey", "Finding", F.col("last.ActionType").alias("LastAction"),
+                    F.col("last.ActionDate").alias("LastChange"), F.col("last.LogID").alias("LastLogID")))
+
+
+def account_security_review(audit: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per account: changes, bulk-change groups, failed sign-ins, exports, lockout and changes after it.
+
+    Every part is summed up per account before the parts meet, so a busy account is one row there.
+    """
+    locked = login_lockouts(activity).select(F.col("UserName").alias("Account"), "LockedAt")
+    later = (audit.select(F.col("ActionBy").alias("Account"), "LogID", "ActionDate").join(locked, "Account")
+             .filter(F.col("ActionDate") > F.col("LockedAt")))
+    failed = (F.col("Action") == "login") & ~F.col("Success")
+    parts = [
+        audit.groupBy(F.col("ActionBy").alias("Account")).agg(F.count_distinct("LogID").alias("Changes")),
+        bulk_change_alert(audit).groupBy(F.col("ActionBy").alias("Account")).agg(F.count("*").alias("BulkGroups")),
+        unique_events(activity).groupBy(F.col("UserName").alias("Account")).agg(
+            F.count_if(failed).alias("FailedLogins"), F.count_if(F.col("Action") == "export").alias("Exports")),
+        locked,
+        later.groupBy("Account").agg(F.count_distinct("LogID").alias("ChangesAfterLock")),
+    ]
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part, allowMissingColumns=True)
+    total = {c: F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("Changes", "BulkGroups", "FailedLogins", "Exports", "ChangesAfterLock")}
+    last = total.pop("ChangesAfterLock")
+    return every.groupBy("Account").agg(*total.values(), F.max("LockedAt").alias("LockedAt"), last)

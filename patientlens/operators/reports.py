@@ -10,6 +10,8 @@ are read once per panel, not once per role.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,6 +145,19 @@ def report_filtered_count(views, country: str = ALL, anomaly_type: str = ALL,
             .select("Role", F.coalesce(F.col("Records"), F.lit(0)).cast("bigint").alias("Records")))
 
 
+def drilldown_cube(views) -> DataFrame:
+    """Row count of every drill-down selection per role; NULL in a filter column means 'All'.
+
+    Selections that match nothing are absent.  A NULL in a view matches no chosen value.
+    """
+    sets = [["Role", *[f for f, used in zip(_FILTER_FIELDS, use) if used]] for use in product((0, 1), repeat=3)]
+    cube = _stacked(views).groupingSets(sets, "Role", *_FILTER_FIELDS).agg(
+        F.count("*").alias("Records"), *[F.grouping(f).alias(f"_all_{f}") for f in _FILTER_FIELDS])
+    for field in _FILTER_FIELDS:
+        cube = cube.filter((F.col(f"_all_{field}") == 1) | F.col(field).isNotNull())
+    return cube.select("Role", *_FILTER_FIELDS, "Records")
+
+
 def scatter_points(filtered_view: DataFrame) -> DataFrame:
     """Tumour size against survival with the anomaly type; repeats kept.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patientlens.operators import (
     access, activity, audit as audit_ops, ordered, profile, quality, regression, reports,
-    rules, warehouse,
+    rules, screening, spelling, warehouse,
 )
 from patientlens.plans import dashboard, detection, loads
 from patientlens.schemas import STAGING_SCHEMA
@@ -131,6 +131,21 @@ def anomalies_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.anomalies_by_age_group(_results(spark, data_dir))
 
 
+def anomalies_by_treatment_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result rows per treatment type, cancer stage and anomaly type."""
+    return profile.anomalies_by_treatment_stage(_results(spark, data_dir))
+
+
+def anomalies_missed_by_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that escape the rules for untreated patients only by letter case or white space."""
+    return spelling.anomalies_missed_by_spelling(_patients(spark, data_dir))
+
+
+def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text values that differ only in case or white space, with the most used spelling."""
+    return spelling.spelling_variants(_patients(spark, data_dir))
+
+
 def age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age band of every intake row."""
     return profile.age_groups(_patients(spark, data_dir))
@@ -189,6 +204,16 @@ def role_view(spark: SparkSession, data_dir: str, role: str = "auditor") -> Data
     return access.role_view(_results(spark, data_dir), role, masking_secret(spark))
 
 
+def role_view_admin_analyst(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The administrator's and the analyst's view in one table, labelled by role."""
+    return access.report_views(_results(spark, data_dir), ("admin", "analyst"))
+
+
+def viewer_reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What viewers see of fewer than 5 patients, whom masking therefore doesn't hide."""
+    return access.reidentification_risk(_results(spark, data_dir), k=5)
+
+
 # --------------------------------------------------------------- reports
 
 
@@ -241,6 +266,11 @@ def drilldown_filter(spark: SparkSession, data_dir: str, country: str = reports.
     return reports.drilldown_filter(view, country, anomaly_type, stage)
 
 
+def drilldown_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of every selection that the drill-down filters allow, per role."""
+    return reports.drilldown_cube(access.report_views(_results(spark, data_dir)))
+
+
 def scatter_points(spark: SparkSession, data_dir: str, country: str = reports.ALL,
                    anomaly_type: str = reports.ALL, stage=reports.ALL) -> DataFrame:
     """Tumour size against survival with the anomaly type, for the filtered analyst view."""
@@ -318,6 +348,16 @@ def _star_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return loads.load_star_table(_accepted(spark, data_dir), table, _namespace(work, "patient_dwh"), work)
 
 
+def diagnosis_rate_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of diagnosed patients for each value of every risk factor and symptom."""
+    return screening.diagnosis_rate_by_factor(quality.accepted_rows(_patients(spark, data_dir)))
+
+
+def screening_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk score of patients without a diagnosis, by their likeness to diagnosed ones."""
+    return screening.screening_candidates(_accepted(spark, data_dir))
+
+
 def load_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Patient table of the accepted intake rows."""
     return _source_table(spark, data_dir, "Patient")
@@ -432,6 +472,16 @@ def flagged_patient_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_ops.flagged_patient_changes(_results(spark, data_dir), read_audit(spark, data_dir))
 
 
+def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients logged as deleted but present, or logged as existing but missing."""
+    return audit_ops.audit_reconciliation(read_audit(spark, data_dir), _patients(spark, data_dir))
+
+
+def account_security_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes, bulk changes, failed sign-ins, exports and lockout of every account."""
+    return audit_ops.account_security_review(read_audit(spark, data_dir), read_activity(spark, data_dir))
+
+
 # -------------------------------------------------------------- activity
 
 

@@ -1,33 +1,7 @@
 -- Distinct patients, flagged patients and flagged share per country.
-WITH p AS (
-  SELECT ID, Country, Age, Gender,
-         Tobacco_Use AS TobaccoUse, Alcohol_Consumption AS AlcoholConsumption,
-         HPV_Infection AS HPVInfection, Betel_Quid_Use AS BetelQuidUse,
-         Chronic_Sun_Exposure AS ChronicSunExposure, Poor_Oral_Hygiene AS PoorOralHygiene,
-         Diet_Fruits_Vegetables_Intake AS Diet, Family_History_of_Cancer AS FamilyHistory,
-         Compromised_Immune_System AS ImmuneSystem, Oral_Lesions AS OralLesions,
-         Unexplained_Bleeding AS UnexplainedBleeding, Difficulty_Swallowing AS DifficultySwallowing,
-         White_or_Red_Patches_in_Mouth AS WhiteRedPatches, Tumor_Size_cm AS TumorSize,
-         Cancer_Stage AS CancerStage, Treatment_Type AS TreatmentType,
-         Survival_Rate AS SurvivalRate, Cost_of_Treatment_USD AS CostUSD,
-         Economic_Burden AS EconomicBurden, Early_Diagnosis AS EarlyDiagnosis,
-         Oral_Cancer_Diagnosis AS OralCancerDiagnosis
-  FROM patient_records
-),
-thr AS (
-  SELECT avg(CostUSD) + 2 * stddev_samp(CostUSD) AS ct,
-         avg(CAST(EconomicBurden AS DOUBLE)) + 2 * stddev_samp(CAST(EconomicBurden AS DOUBLE)) AS bt
-  FROM p
-),
-res AS (
-  SELECT ID AS PatientID, Country, Age, Gender, CancerStage, TumorSize, SurvivalRate, TreatmentType, CostUSD, EconomicBurden, OralCancerDiagnosis, EarlyDiagnosis, 'Cancer Diagnosed but No Treatment' AS AnomalyType FROM p WHERE OralCancerDiagnosis = 'Yes' AND TreatmentType = 'No Treatment'
-  UNION ALL SELECT ID AS PatientID, Country, Age, Gender, CancerStage, TumorSize, SurvivalRate, TreatmentType, CostUSD, EconomicBurden, OralCancerDiagnosis, EarlyDiagnosis, 'Early Stage with Low Survival Rate' AS AnomalyType FROM p WHERE CancerStage IN (1, 2) AND SurvivalRate < 70
-  UNION ALL SELECT ID AS PatientID, Country, Age, Gender, CancerStage, TumorSize, SurvivalRate, TreatmentType, CostUSD, EconomicBurden, OralCancerDiagnosis, EarlyDiagnosis, 'No Treatment but High Cost' AS AnomalyType FROM p WHERE TreatmentType = 'No Treatment' AND CostUSD > 50000
-  UNION ALL SELECT ID AS PatientID, Country, Age, Gender, CancerStage, TumorSize, SurvivalRate, TreatmentType, CostUSD, EconomicBurden, OralCancerDiagnosis, EarlyDiagnosis, 'Stage 4 with High Survival Rate' AS AnomalyType FROM p WHERE CancerStage = 4 AND SurvivalRate > 25
-  UNION ALL SELECT ID AS PatientID, Country, Age, Gender, CancerStage, TumorSize, SurvivalRate, TreatmentType, CostUSD, EconomicBurden, OralCancerDiagnosis, EarlyDiagnosis, 'Statistical Cost Outlier' AS AnomalyType FROM p WHERE CostUSD > (SELECT ct FROM thr)
-  UNION ALL SELECT ID AS PatientID, Country, Age, Gender, CancerStage, TumorSize, SurvivalRate, TreatmentType, CostUSD, EconomicBurden, OralCancerDiagnosis, EarlyDiagnosis, 'Young Patient with Advanced Cancer' AS AnomalyType FROM p WHERE Age < 30 AND CancerStage >= 3
-  UNION ALL SELECT ID AS PatientID, Country, Age, Gender, CancerStage, TumorSize, SurvivalRate, TreatmentType, CostUSD, EconomicBurden, OralCancerDiagnosis, EarlyDiagnosis, 'High Economic Burden with No Treatment' AS AnomalyType FROM p WHERE TreatmentType = 'No Treatment' AND EconomicBurden > (SELECT bt FROM thr)
-),
+WITH {patients},
+{thresholds},
+{results},
 pat AS (SELECT DISTINCT Country, ID FROM p WHERE ID IS NOT NULL),
 fl AS (SELECT DISTINCT Country, PatientID AS ID FROM res WHERE PatientID IS NOT NULL)
 SELECT pat.Country, CAST(count(*) AS BIGINT) AS Patients, CAST(count(fl.ID) AS BIGINT) AS Flagged,

@@ -1,19 +1,5 @@
 -- Rows far above a least-squares cost fit.
-WITH p AS (
-  SELECT ID, Country, Age, Gender,
-         Tobacco_Use AS TobaccoUse, Alcohol_Consumption AS AlcoholConsumption,
-         HPV_Infection AS HPVInfection, Betel_Quid_Use AS BetelQuidUse,
-         Chronic_Sun_Exposure AS ChronicSunExposure, Poor_Oral_Hygiene AS PoorOralHygiene,
-         Diet_Fruits_Vegetables_Intake AS Diet, Family_History_of_Cancer AS FamilyHistory,
-         Compromised_Immune_System AS ImmuneSystem, Oral_Lesions AS OralLesions,
-         Unexplained_Bleeding AS UnexplainedBleeding, Difficulty_Swallowing AS DifficultySwallowing,
-         White_or_Red_Patches_in_Mouth AS WhiteRedPatches, Tumor_Size_cm AS TumorSize,
-         Cancer_Stage AS CancerStage, Treatment_Type AS TreatmentType,
-         Survival_Rate AS SurvivalRate, Cost_of_Treatment_USD AS CostUSD,
-         Economic_Burden AS EconomicBurden, Early_Diagnosis AS EarlyDiagnosis,
-         Oral_Cancer_Diagnosis AS OralCancerDiagnosis
-  FROM patient_records
-),
+WITH {patients},
 t AS (SELECT ID, CostUSD AS y, TumorSize AS x1, CAST(EconomicBurden AS DOUBLE) AS x2 FROM p WHERE CostUSD IS NOT NULL AND TumorSize IS NOT NULL AND EconomicBurden IS NOT NULL AND NOT isnan(CostUSD) AND NOT isinf(CostUSD) AND NOT isnan(TumorSize) AND NOT isinf(TumorSize)),
 m AS (SELECT count(*) AS n, avg(x1) AS m1, avg(x2) AS m2, avg(y) AS my, var_pop(x1) AS v11, var_pop(x2) AS v22,
               covar_pop(x1, x2) AS v12, covar_pop(x1, y) AS v1y, covar_pop(x2, y) AS v2y FROM t),

@@ -1,27 +1,7 @@
 -- Distinct intake rows that cannot be loaded, with their reasons.
-WITH p AS (
-  SELECT ID, Country, Age, Gender,
-         Tobacco_Use AS TobaccoUse, Alcohol_Consumption AS AlcoholConsumption,
-         HPV_Infection AS HPVInfection, Betel_Quid_Use AS BetelQuidUse,
-         Chronic_Sun_Exposure AS ChronicSunExposure, Poor_Oral_Hygiene AS PoorOralHygiene,
-         Diet_Fruits_Vegetables_Intake AS Diet, Family_History_of_Cancer AS FamilyHistory,
-         Compromised_Immune_System AS ImmuneSystem, Oral_Lesions AS OralLesions,
-         Unexplained_Bleeding AS UnexplainedBleeding, Difficulty_Swallowing AS DifficultySwallowing,
-         White_or_Red_Patches_in_Mouth AS WhiteRedPatches, Tumor_Size_cm AS TumorSize,
-         Cancer_Stage AS CancerStage, Treatment_Type AS TreatmentType,
-         Survival_Rate AS SurvivalRate, Cost_of_Treatment_USD AS CostUSD,
-         Economic_Burden AS EconomicBurden, Early_Diagnosis AS EarlyDiagnosis,
-         Oral_Cancer_Diagnosis AS OralCancerDiagnosis
-  FROM patient_records
-),
-d AS (SELECT ID, Country, Age, Gender, TobaccoUse, AlcoholConsumption, HPVInfection, BetelQuidUse, ChronicSunExposure, PoorOralHygiene, Diet, FamilyHistory, ImmuneSystem, OralLesions, UnexplainedBleeding, DifficultySwallowing, WhiteRedPatches, TumorSize, CancerStage, TreatmentType, SurvivalRate, CostUSD, EconomicBurden, EarlyDiagnosis, OralCancerDiagnosis, count(*) AS Copies FROM p GROUP BY ALL),
-ver AS (SELECT ID, count(*) AS Versions FROM d WHERE ID IS NOT NULL GROUP BY ID),
-gate AS (
-  SELECT d.*, list_sort(list_distinct(list_filter([
-      CASE WHEN d.ID IS NULL THEN 'null_key' END,
-      CASE WHEN ver.Versions > 1 THEN 'conflicting_key' END,
-      CASE WHEN length(Country) > 50 THEN 'too_long' END, CASE WHEN length(Gender) > 10 THEN 'too_long' END, CASE WHEN length(TobaccoUse) > 5 THEN 'too_long' END, CASE WHEN length(AlcoholConsumption) > 5 THEN 'too_long' END, CASE WHEN length(HPVInfection) > 5 THEN 'too_long' END, CASE WHEN length(BetelQuidUse) > 5 THEN 'too_long' END, CASE WHEN length(ChronicSunExposure) > 5 THEN 'too_long' END, CASE WHEN length(PoorOralHygiene) > 5 THEN 'too_long' END, CASE WHEN length(Diet) > 20 THEN 'too_long' END, CASE WHEN length(FamilyHistory) > 5 THEN 'too_long' END, CASE WHEN length(ImmuneSystem) > 5 THEN 'too_long' END, CASE WHEN length(OralLesions) > 5 THEN 'too_long' END, CASE WHEN length(UnexplainedBleeding) > 5 THEN 'too_long' END, CASE WHEN length(DifficultySwallowing) > 5 THEN 'too_long' END, CASE WHEN length(WhiteRedPatches) > 5 THEN 'too_long' END, CASE WHEN (isnan(TumorSize) OR isinf(TumorSize)) THEN 'not_a_number' END, CASE WHEN (NOT isnan(TumorSize) AND NOT isinf(TumorSize) AND abs(TumorSize) >= 999.995) THEN 'overflow' END, CASE WHEN length(TreatmentType) > 50 THEN 'too_long' END, CASE WHEN (isnan(SurvivalRate) OR isinf(SurvivalRate)) THEN 'not_a_number' END, CASE WHEN (NOT isnan(SurvivalRate) AND NOT isinf(SurvivalRate) AND abs(SurvivalRate) >= 999.995) THEN 'overflow' END, CASE WHEN (isnan(CostUSD) OR isinf(CostUSD)) THEN 'not_a_number' END, CASE WHEN (NOT isnan(CostUSD) AND NOT isinf(CostUSD) AND abs(CostUSD) >= 99999999.995) THEN 'overflow' END, CASE WHEN length(EarlyDiagnosis) > 5 THEN 'too_long' END, CASE WHEN length(OralCancerDiagnosis) > 5 THEN 'too_long' END], lambda x: x IS NOT NULL))) AS Reasons
-  FROM d LEFT JOIN ver ON d.ID = ver.ID
-),
-acc AS (SELECT ID, Country, Age, Gender, TobaccoUse, AlcoholConsumption, HPVInfection, BetelQuidUse, ChronicSunExposure, PoorOralHygiene, Diet, FamilyHistory, ImmuneSystem, OralLesions, UnexplainedBleeding, DifficultySwallowing, WhiteRedPatches, TumorSize, CancerStage, TreatmentType, SurvivalRate, CostUSD, EconomicBurden, EarlyDiagnosis, OralCancerDiagnosis FROM gate WHERE len(Reasons) = 0)
+WITH {patients},
+{distinct_rows},
+{versions},
+{gate},
+{accepted}
 SELECT ID, CAST(Copies AS BIGINT) AS Copies, Reasons FROM gate WHERE len(Reasons) > 0

@@ -69,9 +69,8 @@ def test_database_copy_round_trip(spark):
     back = database.typed_results(database.read_jdbc_query(
         spark, url, database.all_rows_query("Results")))
     assert bag(back.collect()) == bag(results.collect())
-    admin = database.typed_results(database.read_jdbc_query(
-        spark, url, database.admin_view_query("Results", "VARCHAR(4000)", True)))
-    assert admin.count() == access.view_admin(results).count()
+    admin = database.read_role_view(spark, url, "Results", access.ADMIN_COLUMNS)
+    assert bag(admin.collect()) == bag(access.view_admin(results).collect())
 
 
 def test_loads_write_consistent_tables(spark, scratch_dir):
@@ -108,15 +107,15 @@ def test_normalised_tables_join_without_shuffle(spark, scratch_dir):
     assert "Exchange" not in plan
 
 
-def test_long_text_survives_the_database_copy_or_is_refused(spark):
+def test_long_text_survives_the_database_copy(spark):
     results = rules.detect_anomalies(read_intake(spark, data_dir("sf0.001"))).limit(3)
     results = results.withColumn("Country", F.repeat(F.lit("x"), 5000))
     url = "jdbc:derby:memory:longtext;create=true"
     database.write_results_jdbc(results, url, "Results", float_as_text=True)
     back = database.read_jdbc_query(spark, url, database.all_rows_query("Results"))
     assert {len(r["Country"]) for r in back.collect()} == {5000}
-    with pytest.raises(database.TextTooLongError):
-        database.refuse_long_text(spark, url, "Results", 4000)
+    view = database.read_role_view(spark, url, "Results", access.ANALYST_COLUMNS)
+    assert {len(r["Country"]) for r in view.collect()} == {5000}
 
 
 def test_a_parallel_read_returns_each_row_once(spark):
