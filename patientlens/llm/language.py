@@ -52,7 +52,8 @@ def train(docs: DataFrame, docs_per_language: int = 1000) -> dict[int, dict[str,
             [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.string(), pa.int64()))],
             ["lang", "n", "unit", "times"])
 
-    totals = (usable.join(share, "lang").filter(draw < F.col("share")).select("text", "lang")
+    # One row per language, so texts needn't be shuffled to meet it.
+    totals = (usable.join(F.broadcast(share), "lang").filter(draw < F.col("share")).select("text", "lang")
               .mapInArrow(count, "lang string, n int, unit string, times long")
               .groupBy("lang", "n", "unit").agg(F.sum("times").alias("times"))
               .filter(F.col("times") >= MIN_WORD_COUNT).toArrow())
