@@ -8,6 +8,8 @@ such places, ever further apart, over the whole text.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -15,27 +17,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PERIOD = 256  # steps after which the table repeats; also the number of character classes
+CLASSES = 256  # of characters
+STEPS = 4096  # after so many, each class goes on with the moves of another one, drawn anew every time
 DENSITY = 0.25  # the n-th sample lies near step DENSITY * n ** 2
 BAND = 6  # samples in a band
 BANDS = 24
 
 _RNG = np.random.default_rng(20)
-_MOVES = _RNG.random((PERIOD, PERIOD)) < 0.5  # by class and step
 
 
-def _next_steps() -> list[bytes]:
-    """For each class and step: the step, modulo the period, at which the walk reads the next character."""
-    ahead = np.arange(PERIOD)
-    tables = []
-    for moves in _MOVES:
-        at = np.flatnonzero(np.r_[moves, moves])
-        tables.append(((at[np.searchsorted(at, ahead)] + 1) % PERIOD).astype(np.uint8).tobytes())
-    return tables
+def _stays() -> list[bytes]:
+    """For each row of moves and step: the number of steps that the walk stays at a character."""
+    ahead = np.arange(STEPS)
+    moves = _RNG.random((CLASSES, STEPS)) < 0.5
+    moves[:, 255::256] = True  # so a stay fits into a byte, and none outlasts the table
+    return [(np.flatnonzero(row)[np.searchsorted(np.flatnonzero(row), ahead)] + 1 - ahead).astype(np.uint8).tobytes() for row in moves]
+
+
+STAYS = _stays()
+SIGNS = np.frombuffer(b"0123456789abcdef", np.uint8)[_RNG.integers(0, 16, (256, CLASSES))]
 
 
-NEXT = _next_steps()
-SIGNS = np.frombuffer(b"0123456789abcdef", np.uint8)[_RNG.integers(0, 16, (PERIOD, PERIOD))]
+@lru_cache(maxsize=1024)
+def _rows(turn: int) -> list[bytes]:
+    """The stays of each class in one turn of ``STEPS``.
+
+    Turns differ, so walks that are whole turns apart don't stay so.
+    """
+    return [STAYS[k] for k in np.random.default_rng((22, turn)).permutation(CLASSES)]
 
 
 def fingerprint(text: str) -> str:
@@ -44,19 +53,20 @@ def fingerprint(text: str) -> str:
         return ""
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     classes = ((points ^ (points >> 8)) & 255).astype(np.uint8)
-    step, steps, tables = 0, bytearray(), NEXT
-    note = steps.append
+    step, turn, rows, stays = 0, 0, _rows(0), bytearray()
+    note = stays.append
     for c in classes.tobytes():
-        step = tables[c][step]
-        note(step)
-    ends = np.frombuffer(steps, np.uint8)
-    stays = (ends - np.r_[np.uint8(0), ends[:-1]]).astype(np.int64)
-    stays[stays == 0] = PERIOD
-    ends = np.cumsum(stays)
+        if step == STEPS:
+            step, turn = 0, turn + 1
+            rows = _rows(turn)
+        stay = rows[c][step]
+        step += stay
+        note(stay)
+    ends = np.cumsum(np.frombuffer(stays, np.uint8), dtype=np.int64)
     places = (DENSITY * np.arange(1, int((ends[-1] / DENSITY) ** 0.5) + 2) ** 2).astype(np.int64)
     places = places[places < ends[-1]]
     read = classes[np.searchsorted(ends, places, side="right")]
-    return SIGNS[np.arange(len(places)) % PERIOD, read].tobytes().decode()
+    return SIGNS[np.arange(len(places)) % len(SIGNS), read].tobytes().decode()
 
 
 def fingerprints(docs: DataFrame, column: str = "text", name: str = "fingerprint") -> DataFrame:

@@ -26,6 +26,15 @@ def test_fewer_edits_give_closer_fingerprints():
     assert mean(near) > 0.85 > mean(far) + 0.05 > mean(other) + 0.2
 
 
+def test_walks_meet_again_after_an_inserted_passage():
+    rng, met = random.Random(3), 0
+    for _ in range(40):
+        text = prose(rng, 5000)
+        longer = text[:200] + prose(rng, 60)[:130] + text[200:]
+        met += edits.fingerprint(text)[-20:] == edits.fingerprint(longer)[-20:]
+    assert met >= 8
+
+
 def test_similar_texts_are_found(spark):
     rng = random.Random(2)
     texts = [prose(rng, 200) for _ in range(40)]
