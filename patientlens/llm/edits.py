@@ -3,7 +3,8 @@
 A walk reads a text from its start: at every step it notes the current character, and a random table
 shared by all texts decides whether it moves on.  After an insertion or deletion two walks soon meet
 again, so texts a few edits apart give sequences that differ in few places.  A fingerprint samples
-such places, ever further apart, over the whole text.
+such places at an even rate over the whole text.  Longer texts have lower rates; the places of a lower
+rate are among those of any higher one, so fingerprints of different rates can be compared.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql import types as T
 
 CLASSES = 256  # of characters
 STEPS = 4096  # after so many, each class goes on with the moves of another one, drawn anew every time
-DENSITY = 0.25  # the n-th sample lies near step DENSITY * n ** 2
 BAND = 6  # samples in a band
 BANDS = 24
 
@@ -47,8 +47,29 @@ def _rows(turn: int) -> list[bytes]:
     return [STAYS[k] for k in np.random.default_rng((22, turn)).permutation(CLASSES)]
 
 
+def _second(windows: np.ndarray, level: int) -> np.ndarray:
+    """1 where the sample of a window of 2 ** (level + 1) steps lies in its second half, else 0."""
+    mixed = (windows.astype(np.uint64) + np.uint64(level << 40 | 1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+    return (mixed >> np.uint64(63)).astype(np.int64)
+
+
+def _samples(text: str | None, level: int = 0) -> tuple[int, np.ndarray]:
+    """Level and digits of a fingerprint, thinned out to a level if its own is lower."""
+    if not text:
+        return 0, np.zeros(0, np.uint8)
+    own, digits = int(text[0], 16), np.frombuffer(text[1:].encode(), np.uint8)
+    for k in range(own, level):
+        windows = np.arange(len(digits) // 2)
+        digits = digits[2 * windows + _second(windows, k)]
+    return max(own, level), digits
+
+
 def fingerprint(text: str) -> str:
-    """A hexadecimal digit for each sample; about 4 times the square root of the length.  Empty for an empty text."""
+    """The level as a hexadecimal digit, then one for the sample of each 2 ** level steps.
+
+    There are about 3 to 6 times as many samples as the square root of the length.  Empty for an empty text.
+    """
     if not text:
         return ""
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -63,10 +84,12 @@ def fingerprint(text: str) -> str:
         step += stay
         note(stay)
     ends = np.cumsum(np.frombuffer(stays, np.uint8), dtype=np.int64)
-    places = (DENSITY * np.arange(1, int((ends[-1] / DENSITY) ** 0.5) + 2) ** 2).astype(np.int64)
-    places = places[places < ends[-1]]
+    level = max(0, (len(classes).bit_length() - 2) // 2)
+    places = np.arange(ends[-1] >> level)
+    for k in reversed(range(level)):
+        places = 2 * places + _second(places, k)
     read = classes[np.searchsorted(ends, places, side="right")]
-    return SIGNS[np.arange(len(places)) % len(SIGNS), read].tobytes().decode()
+    return f"{level:x}" + SIGNS[places % len(SIGNS), read].tobytes().decode()
 
 
 def fingerprints(docs: DataFrame, column: str = "text", name: str = "fingerprint") -> DataFrame:
@@ -83,14 +106,15 @@ def fingerprints(docs: DataFrame, column: str = "text", name: str = "fingerprint
 
 
 def _likeness(a: str | None, b: str | None) -> float:
-    x, y = (np.frombuffer((s or "").encode(), np.uint8) for s in (a, b))
+    level = max(_samples(a)[0], _samples(b)[0])
+    x, y = _samples(a, level)[1], _samples(b, level)[1]
     both = min(len(x), len(y))
     return float((x[:both] == y[:both]).sum() / max(len(x), len(y))) if len(x) or len(y) else 1.0
 
 
 @F.pandas_udf(T.DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Share of samples that agree, of the longer fingerprint; 1 for two empty ones."""
+    """Share of samples that agree, of the longer fingerprint at the lower rate of both; 1 for two empty ones."""
     return pd.Series([_likeness(x, y) for x, y in zip(a, b)], dtype="float64")
 
 

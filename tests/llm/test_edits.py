@@ -35,6 +35,25 @@ def test_walks_meet_again_after_an_inserted_passage():
     assert met >= 8
 
 
+def test_every_part_of_a_text_counts_alike():
+    rng, half, end = random.Random(4), [], []
+    for _ in range(40):
+        text, other = prose(rng, 2000)[:8000], prose(rng, 2000)[:8000]
+        print_ = edits.fingerprint(text)
+        half.append(edits._likeness(print_, edits.fingerprint(text[:4000] + other[4000:])))
+        end.append(edits._likeness(print_, edits.fingerprint(text[:-800] + other[-800:])))
+    mean = lambda x: sum(x) / len(x)
+    assert 0.5 < mean(half) < 0.65 and 0.88 < mean(end) < 0.95
+
+
+def test_texts_on_both_sides_of_a_change_of_rate_are_alike():
+    rng = random.Random(5)
+    for size in (32, 128, 512, 2048, 8192, 32768):
+        text = prose(rng, size)[:size]
+        shorter, longer = edits.fingerprint(text[:-1]), edits.fingerprint(text)
+        assert shorter[0] != longer[0] and edits._likeness(shorter, longer) > 0.9
+
+
 def test_similar_texts_are_found(spark):
     rng = random.Random(2)
     texts = [prose(rng, 200) for _ in range(40)]
