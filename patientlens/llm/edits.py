@@ -20,8 +20,7 @@ from pyspark.sql import types as T
 
 CLASSES = 256  # of characters
 STEPS = 4096  # after so many, each class goes on with the moves of another one, drawn anew every time
-BAND = 6  # samples in a band
-BANDS = 24
+BAND = 6  # samples that agree in a band
 
 _RNG = np.random.default_rng(20)
 
@@ -118,33 +117,48 @@ def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([_likeness(x, y) for x, y in zip(a, b)], dtype="float64")
 
 
-def _bands(prints: DataFrame, name: str) -> DataFrame:
-    """``band`` and the fingerprint, for each set of sampled places.
+def _shared(least: float) -> float:
+    """Least share of all samples of two fingerprints, those of both counted once, that agree."""
+    return least / (2 - least)
 
-    Places are drawn from the first 2**m samples, for the two largest m that fit, so fingerprints of
-    slightly different length share sets.
+
+def _bands(prints: DataFrame, name: str, least: float, bands: int) -> DataFrame:
+    """``band`` and the fingerprint, for each band of each level at which it can meet an alike one.
+
+    For every place in a band, a random order of all possible samples picks the first one that the
+    fingerprint has.  Two fingerprints pick the same with the probability of the share they have in
+    common, wherever in the text that is.
     """
+    more = 1 + int(np.log(1 / least) / np.log(4))  # levels that texts of so different length are apart
+
     def run(batches):
-        draws = np.random.default_rng(21).random((BANDS, BAND))
+        factors = np.random.default_rng(21).integers(0, 1 << 62, bands * BAND, np.uint64) * np.uint64(2) + np.uint64(1)
         for batch in batches:
-            keys, rows = [], []
-            for row, text in enumerate(batch.column(0).to_pylist()):
-                top = max(len(text).bit_length() - 1, 0)
-                for size in {top, max(top - 1, 0)}:
-                    for band, places in enumerate((draws * min(1 << size, len(text))).astype(int).tolist()):
-                        keys.append(f"{size}/{band}/{''.join([text[p] for p in places]) if text else ''}")
-                        rows.append(row)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), batch.column(0).take(pa.array(rows, pa.int64()))], ["band", name])
+            for text in batch.column(0).to_pylist():
+                keys = []
+                for level in range(_samples(text)[0], _samples(text)[0] + more + 1):
+                    level, digits = _samples(text, level)
+                    samples = np.arange(1, len(digits) + 1, dtype=np.uint64) << np.uint64(8) | digits
+                    first = np.full(len(factors), np.iinfo(np.uint64).max)
+                    for k in range(0, len(samples), 4096):
+                        mixed = samples[k:k + 4096, None] * factors
+                        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+                        first = np.minimum(first, (mixed ^ (mixed >> np.uint64(29))).min(axis=0))
+                    keys += [f"{level}/{band}/{picked.tobytes().hex()}" for band, picked in enumerate(first.reshape(bands, BAND))]
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array([text] * len(keys), pa.string())], ["band", name])
 
     return prints.mapInArrow(run, f"band string, {name} string")
 
 
-def similar(queries: DataFrame, prints: DataFrame, least: float = 0.8) -> DataFrame:
+def similar(queries: DataFrame, prints: DataFrame, least: float = 0.8, recall: float = 0.99) -> DataFrame:
     """``query``, ``found`` and ``likeness`` of the distinct fingerprints alike by ``least`` or more.
 
-    Both inputs have one column of fingerprints, NULLs aside.  Candidates agree in all places of at least one
-    band, and are then compared in full.  Copies of a text count once; join them back by fingerprint.
+    Both inputs have one column of fingerprints, NULLs aside.  Candidates agree in at least one band, and are
+    then compared in full.  There are so many bands that a pair alike by just ``least`` is found with the
+    probability ``recall``, and closer ones more surely.  Copies of a text count once; join them back by
+    fingerprint.
     """
+    bands = int(np.ceil(np.log(1 - recall) / np.log1p(-_shared(least) ** BAND)))
     first, second = (df.toDF("f").filter("f IS NOT NULL").distinct() for df in (queries, prints))
-    pairs = _bands(first, "query").join(_bands(second, "found"), "band").select("query", "found").distinct()
+    pairs = _bands(first, "query", least, bands).join(_bands(second, "found", least, bands), "band").select("query", "found").distinct()
     return pairs.withColumn("likeness", likeness("query", "found")).filter(F.col("likeness") >= least)

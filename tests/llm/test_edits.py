@@ -64,6 +64,19 @@ def test_similar_texts_are_found(spark):
     assert set(pairs) <= expected and len(pairs) >= 0.95 * len(expected) >= 15
 
 
+def test_pairs_that_differ_at_the_start_are_found(spark):
+    """Made-up fingerprints of 255 samples, of which the first 51 differ."""
+    rng, asked, stored = random.Random(6), [], []
+    for _ in range(200):
+        digits = [rng.randrange(16) for _ in range(255)]
+        other = [(d + 1) % 16 if k < 51 else d for k, d in enumerate(digits)]
+        asked.append(("4" + "".join(f"{d:x}" for d in digits),))
+        stored.append(("4" + "".join(f"{d:x}" for d in other),))
+    found = edits.similar(spark.createDataFrame(asked, "p string"), spark.createDataFrame(stored, "p string"))
+    pairs = {(r["query"], r["found"]) for r in found.collect()}
+    assert pairs <= {(a, b) for (a,), (b,) in zip(asked, stored)} and len(pairs) >= 190
+
+
 def test_equal_texts_and_odd_texts(spark):
     rows = edits.fingerprints(documents(spark)).collect()
     prints = {}
