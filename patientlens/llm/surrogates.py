@@ -4,6 +4,9 @@ Every distinct entity gets one surrogate, derived from it with a secret key, so
 or account stay linked within and across documents.  A surrogate keeps the form of each mention:
 digits stay digits, letters keep their case and script, names keep their gender.  Two entities never
 share a surrogate, and none equals an entity that occurs in the texts.
+
+People are found by a title before their name.  Each part of a name is an entity of its own, so
+"Mr John Smith", "Mr Smith" and a mere "Smith" in the same document stay linked.
 """
 
 from __future__ import annotations
@@ -18,7 +21,11 @@ from pyspark.sql import functions as F
 from patientlens.session import materialize
 
 MALE, FEMALE = "Mr|Herr|Monsieur|Señor|Sr|Г-н|г-н", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа|г-жа"
-NAME = r"[A-ZÀ-ÞА-Я][^\W\d_]+"
+UPPER = "A-ZÀ-ÞА-ЯЁ" + "".join(chr(c) for c in range(0x100, 0x250) if chr(c).isupper())
+PARTICLES = "van|von|der|den|de|del|della|di|da|dos|du|la|le|ter|zu|bin|al|el|y"  # stay as they are
+WORD = rf"(?:[{UPPER}]['’])?[{UPPER}][^\W\d_]+(?:['’][{UPPER}][^\W\d_]+)*"
+PART = rf"(?!(?:{MALE}|{FEMALE})\b){WORD}(?:-{WORD})*"
+NAME = rf"(?:(?:{PARTICLES}|(?:[{UPPER}]\.)+|{PART})\ ){{0,6}}{PART}"
 ENTITY = re.compile(rf"""
     (?P<email>(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)
   | (?<![\w.])(?P<ip>(?:\d{{1,3}}\.){{3}}\d{{1,3}})(?!\.?\d)
@@ -26,8 +33,8 @@ ENTITY = re.compile(rf"""
   | (?<!\w)(?P<phone>(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)\ ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}|\+\d(?:[ -]?\d){{8,13}})(?!\w)
   | (?<!\w)(?P<social>\d{{3}}-\d{{2}}-\d{{4}})(?!\w)
   | (?<!\w)(?i:token|secret|password|passwd|api[_-]?key)\s*[=:]\s*["']?(?P<secret>[\w+/.-]{{8,}})
-  | (?<!\w)(?:{MALE})\.?\ (?P<male>{NAME}(?:\ {NAME})?)
-  | (?<!\w)(?:{FEMALE})\.?\ (?P<female>{NAME}(?:\ {NAME})?)
+  | (?<!\w)(?:{MALE})\.?\ (?P<male>{NAME})
+  | (?<!\w)(?:{FEMALE})\.?\ (?P<female>{NAME})
 """, re.VERBOSE)
 MAYBE = re.compile(rf"[0-9@]|(?:token|secret|password|passwd|key)\s*[=:]|\b(?:{MALE}|{FEMALE})\b", re.IGNORECASE)
 
@@ -59,11 +66,14 @@ def _stream(key: bytes, *parts: object):
 def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     """A replacement for a normalised entity; another attempt gives another one."""
     stream = _stream(key, kind, value, attempt)
-    if kind in ("male", "female"):
+    if kind in ("male", "female", "last"):
         script = "cyrillic" if re.search("[а-яё]", value) else "latin"
-        last = "".join(LAST[script][next(stream) % 16] for _ in range(3 + attempt // 4)).capitalize()
+        more = 3 + attempt // 4 if kind == "last" else attempt  # there are few first names, so others are made from them
+        syllables = "".join(LAST[script][next(stream) % 16] for _ in range(more))
+        if kind == "last":
+            return syllables.capitalize()
         first = FIRST[kind, script]
-        return f"{first[next(stream) % len(first)]} {last}" if " " in value else last
+        return first[next(stream) % len(first)] + syllables
     if kind == "ip":  # addresses of private networks, which lead nowhere
         return ".".join(["10", *[str(next(stream)) for _ in range(3)]])
     if kind == "email":
@@ -93,24 +103,61 @@ def _written(kind: str, mention: str, replacement: str) -> str:
     if kind in ("account", "phone", "social"):
         digits = iter(replacement)
         return re.sub(r"\d", lambda _: next(digits), mention)
+    if kind in ("male", "female") and mention.endswith("."):
+        return replacement[0] + "."
     return replacement.upper() if kind != "secret" and mention.isupper() and len(mention) > 1 else replacement
 
 
+def _name_parts(name: str, begin: int, gender: str) -> list[tuple[int, int, str, str]]:
+    """Begin, end, kind and text of each part of a name that stands at ``begin``; the last word is the last name."""
+    last = name.rfind(" ") + 1
+    return [(begin + m.start(), begin + m.end(), "last" if m.start() >= last else gender, m[0])
+            for m in re.finditer(r"[^ -]+", name) if not re.fullmatch(PARTICLES, m[0])]
+
+
+def _entities(text: str) -> list[tuple[int, int, str, str, int]]:
+    """Begin, end, kind and text of all entities, and where the mention begins that each is a part of."""
+    found, names = [], {}
+    for match in ENTITY.finditer(text):
+        kind, (begin, end) = match.lastgroup, match.span(match.lastgroup)
+        parts = _name_parts(match[kind], begin, kind) if kind in ("male", "female") else [(begin, end, kind, match[kind])]
+        found += [(*part, begin) for part in parts]
+        if kind in ("male", "female"):
+            for _, _, of, part in parts:
+                if not part.endswith(".") and names.get(part.casefold()) != "last":
+                    names[part.casefold()] = of
+    if not names:
+        return found
+    more, taken, last = [], 0, (-2, 0)
+    for match in re.finditer(WORD, text):  # names without a title
+        begin, end = match.span()
+        while taken < len(found) and found[taken][1] <= begin:
+            taken += 1
+        free = taken == len(found) or found[taken][0] >= end
+        if free and match[0].casefold() in names and not (text[begin - 1:begin].isalnum() or text[end:end + 1].isalnum()):
+            mention = last[1] if last[0] == begin - 1 and text[begin - 1] in " -" else begin
+            more.append((begin, end, names[match[0].casefold()], match[0], mention))
+            last = end, mention
+    return sorted(found + more)
+
+
 def find_entities(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``begin``, ``end``, ``kind``, ``mention`` and ``value`` (normalised) of all entities."""
+    """``doc_id``, ``begin``, ``end``, ``kind``, ``mention``, ``value`` (normalised) and ``whole`` of all entities.
+
+    Parts of one name have the same ``whole``, the place where it begins.
+    """
     def run(batches):
         for batch in batches:
             rows = []
             for doc_id, text in zip(*[c.to_pylist() for c in batch.columns]):
-                for match in ENTITY.finditer(text) if MAYBE.search(text) else ():
-                    kind = match.lastgroup
-                    rows.append((doc_id, *match.span(kind), kind, match[kind], _normal(kind, match[kind])))
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string())
+                for begin, end, kind, mention, whole in _entities(text) if MAYBE.search(text) else ():
+                    rows.append((doc_id, begin, end, kind, mention, _normal(kind, mention), whole))
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string(), pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], names)
 
-    names = ["doc_id", "begin", "end", "kind", "mention", "value"]
+    names = ["doc_id", "begin", "end", "kind", "mention", "value", "whole"]
     texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(run, "doc_id long, begin int, end int, kind string, mention string, value string")
+    return texts.mapInArrow(run, "doc_id long, begin int, end int, kind string, mention string, value string, whole int")
 
 
 def assign_surrogates(values: DataFrame, key: bytes) -> DataFrame:
@@ -152,7 +199,7 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     found = materialize(find_entities(docs), "entities")
     chosen = assign_surrogates(found.select("kind", "value").distinct(), key)
     changes = found.distinct().join(chosen, ["kind", "value"]).groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("begin", "end", "kind", "mention", "replacement"))).alias("changes"))
+        F.sort_array(F.collect_list(F.struct("begin", "end", "kind", "mention", "replacement", "whole"))).alias("changes"))
     schema, names = docs.withColumn("n_replaced", F.lit(0).cast("long")).schema, [*docs.columns, "n_replaced"]
     at = names.index("text")
 
@@ -166,7 +213,7 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
                     parts += [text[last:e["begin"]], _written(e["kind"], e["mention"], e["replacement"])]
                     last = e["end"]
                 texts.append("".join([*parts, text[last:]]) if parts else text)
-                counts.append(len(edits or []))
+                counts.append(len({e["whole"] for e in edits or []}))
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], names)
 

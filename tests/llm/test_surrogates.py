@@ -44,6 +44,23 @@ def test_mentions_keep_form_gender_script_and_identity(spark):
     assert replaced(spark)[1] == found and replaced(spark, b"another")[1] != found
 
 
+def test_whole_names_go_and_people_stay_linked(spark):
+    text = ("Mr John Paul Smith and Mrs Anna Weber-Klein met Mr O'Brien. Later Mr Smith left; Smith's car stayed. "
+            "John Smith called Klein, O'Brien and Herr Ludwig van Hoven. Smithers and blacksmith stay.")
+    row = surrogates.replace_entities(documents(spark, [(1000, text, "en", "s1")]), KEY).filter("doc_id = 1000").first()
+    for part in ("John", "Paul", "Smith ", "Smith'", "Anna", "Weber", "Klein", "Brien", "Ludwig", "Hoven"):
+        assert part not in row["text"]
+    found = re.fullmatch(r"Mr (\w+) \w+ (\w+) and Mrs \w+ \w+-(\w+) met Mr (\w+)\. Later Mr \2 left; \2's car stayed\. "
+                         r"\1 \2 called \3, \4 and Herr \w+ van \w+\. Smithers and blacksmith stay\.", row["text"])
+    assert found and row["n_replaced"] == 9
+
+
+def test_many_first_names_get_different_surrogates(spark):
+    values = spark.createDataFrame([("male", f"name{chr(97 + k % 26)}{chr(97 + k // 26)}") for k in range(200)], "kind string, value string")
+    found = surrogates.assign_surrogates(values, KEY).collect()
+    assert len({r["replacement"] for r in found}) == len(found) == 200
+
+
 def test_no_two_entities_share_a_surrogate(spark, monkeypatch):
     """Replacements from a small range clash at first."""
     monkeypatch.setattr(surrogates, "surrogate", lambda key, kind, value, attempt: str((int(value) * 7 + attempt * 13) % 97 + 10))
