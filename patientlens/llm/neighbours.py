@@ -92,7 +92,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, centroids: int =
     Queries are the rows that satisfy ``is_query``, and candidates all rows but the query's own.
     ``score`` is the Euclidean distance of the original vectors; equal ones go by id.  Centroids come
     from at most ``sample_rows`` vectors; every vector is indexed.  A query compares ``share`` of all
-    entries at least: vectors without much structure need a large one to find 9 of 10 neighbours.
+    entries at least, and never fewer than ``k`` others if there are as many: vectors without much structure need a large one to find 9 of 10 neighbours.
     """
     rows = usable(vectors, id_column, column)
     queries = usable(vectors.filter(is_query), id_column, column)
@@ -125,7 +125,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, centroids: int =
             v = _vectors(batch.column(1))
             ends = zip(_distances(v[:, :half], books[0]), _distances(v[:, half:], books[1]))
             for k0, (a, b) in enumerate(ends):
-                cells = visit(a, b, filled, share * filled.sum())
+                cells = visit(a, b, filled, max(k + 1, share * filled.sum()))
                 row = pa.array([k0] * len(cells))
                 yield pa.RecordBatch.from_arrays([*[c.take(row) for c in batch.columns], pa.array(cells, pa.int64())], ["id", "vector", "cell"])
 

@@ -47,6 +47,11 @@ def test_everything_visited_is_exact_with_copies_and_odd_vectors(spark):
     assert found == expected
 
 
+def test_a_low_share_still_gives_all_neighbours(spark):
+    found = neighbours.nearest(vectors(spark).filter("vec_id < 60"), F.col("vec_id") == 0, share=0.01).collect()
+    assert sorted(r["rank"] for r in found) == list(range(1, 11))
+
+
 def test_few_or_no_vectors(spark):
     df = vectors(spark).filter("vec_id < 4")
     found = neighbours.nearest(df, F.col("vec_id") == 0, share=1.0).collect()
