@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patientlens.llm import language, lines, mixing, neighbours, pieces, quality, simhash, surrogates, tokenfiles
+from patientlens.llm import (divergence, filteraudit, jaccard, language, lines, mixing, neighbours, pieces, quality, simhash,
+                             surrogates, tokenfiles)
 from patientlens.session import masking_secret
 
 
@@ -88,3 +89,18 @@ def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by links: at least 90 % of the 3-word shingles of two texts are common to both."""
+    return jaccard.similar_texts(_documents(spark, folder), size=3, percent=90)
+
+
+def source_wording(spark: SparkSession, folder: str) -> DataFrame:
+    """How the wording of each source differs from the other sources of its language, and its 200 most typical terms."""
+    return divergence.source_divergence(_documents(spark, folder), min_docs=3, top=200)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from each source, in all 120 orders of the filters."""
+    return filteraudit.filter_interactions(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
