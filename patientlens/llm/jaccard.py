@@ -7,8 +7,8 @@ sets share one of their first few: their prefixes.
 1. Texts with more shingles of their own than may be missing have no links and are left out.  A
    fixed quarter of all shingles, chosen by hash, is enough to tell most of them.
 2. Sets of one size with one prefix are a group, and groups are compared instead of sets.
-3. A first pass links sets only to the hub of their group, and groups to the largest group with a
-   common prefix shingle.  That joins large clusters of copies with few comparisons.
+3. A first pass links sets only to the hub of their group, and groups to one central group for
+   each prefix shingle.  That joins large clusters of copies with few comparisons.
 4. A second pass compares all groups with a common prefix shingle that aren't connected yet,
    then their members.  No link between different components is lost, and none within one is needed.
 """
@@ -26,6 +26,7 @@ from patientlens.session import materialize
 
 AT_ONCE = 1 << 17  # shingles hashed, or rows sent, at once
 SAMPLED = 4  # one in so many shingles tells texts of their own
+PARITIES = 4  # times 64 bits that sum up a set
 
 
 def shingle_hashes(text: str | None, size: int) -> np.ndarray:
@@ -101,7 +102,7 @@ def _candidates(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> Da
 
 
 def _shared_shingles(docs: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
-    """``node``, ``n_shingles`` and ``shared``: shingles that other candidates have too, rarest first."""
+    """``node``, ``n_shingles`` and ``shared``: shingles that other candidates have too, with their count, rarest first."""
     def run(batches):
         for batch in batches:
             sets = [shingle_hashes(t, size) for t in batch.column(2).to_pylist()]
@@ -115,13 +116,22 @@ def _shared_shingles(docs: DataFrame, candidates: DataFrame, size: int) -> DataF
     often = (rows.groupBy("shingle").agg(F.count("*").alias("times"), F.min("node").alias("low"), F.max("node").alias("high"))
              .filter("low < high").select("shingle", "times"))
     shared = rows.join(often, "shingle").groupBy("node").agg(F.sort_array(F.collect_set(F.struct("times", "shingle"))).alias("shared"))
-    return shared.join(candidates, "node").select("node", "n_shingles", F.col("shared.shingle").alias("shared"))
+    return shared.join(candidates, "node").select("node", "n_shingles", "shared", *(_parity(k).alias(f"bits_{k}") for k in range(PARITIES)))
+
+
+def _parity(part: int) -> Column:
+    """64 bits that each tell whether the number of shingles dealt to them is odd."""
+    def bit(shingle: Column) -> Column:
+        own = F.pmod(F.shiftright(shingle, 6), F.lit(PARITIES)) == part
+        return F.when(own, F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(shingle, F.lit(64)).cast("int"))).otherwise(F.lit(0).cast("long"))
+
+    return F.aggregate("shared", F.lit(0).cast("long"), lambda bits, s: bits.bitwiseXOR(bit(s["shingle"])))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` of nodes whose sets agree well enough."""
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("shared").alias(f"set_{name}"))
+        return sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("shared.shingle").alias(f"set_{name}"))
 
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", common)
@@ -132,37 +142,53 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect all sets which any chain of links connects."""
     # Shingles of one set only come first in the order; they fill part of the prefix and match nothing.
     length = _slack(percent) + 1 - (F.col("n_shingles") - F.size("shared"))
-    prefixes = sets.filter(length > 0).select("node", "n_shingles", F.slice("shared", F.lit(1), length.cast("int")).alias("prefix"))
-    members = materialize(prefixes.withColumn("group", F.md5(F.concat_ws(",", "n_shingles", F.col("prefix").cast("array<string>")))), "groups")
+    parities = [f"bits_{k}" for k in range(PARITIES)]
+    prefixes = sets.filter(length > 0).select("node", "n_shingles", *parities, F.slice("shared", F.lit(1), length.cast("int")).alias("prefix"))
+    members = materialize(prefixes.withColumn("group", F.md5(F.concat_ws(",", "n_shingles", F.col("prefix.shingle").cast("array<string>")))), "groups")
 
     near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    groups = members.groupBy("group", "n_shingles").agg(F.min("node").alias("hub"), F.count("*").alias("size"), F.first("prefix").alias("prefix"))
+    groups = members.groupBy("group", "n_shingles").agg(F.min("node").alias("hub"), F.first("prefix").alias("prefix"))
     groups = materialize(groups, "groups")
-    entries = groups.select(F.explode("prefix").alias("shingle"), F.col("n_shingles").alias("n_a"), F.col("hub").alias("a"), "size")
-    largest = entries.groupBy("shingle").agg(F.max(F.struct("size", "a", "n_a")).alias("top")).select(
-        "shingle", F.col("top.a").alias("b"), F.col("top.n_a").alias("n_b"))
+    own = (_slack(percent) + 1 - F.size("prefix")).alias("own")
+    entries = groups.select(F.explode("prefix.shingle").alias("shingle"), own, F.col("n_shingles").alias("n_a"), F.col("hub").alias("a"))
+    # A text with few shingles of its own is near most of its copies.
+    center = entries.groupBy("shingle").agg(F.min(F.struct("own", "n_a", "a")).alias("first")).select(
+        "shingle", F.col("first.a").alias("b"), F.col("first.n_a").alias("n_b"))
     to_hub = members.join(groups.select("group", "hub"), "group").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    first = to_hub.union(entries.join(largest, "shingle").filter(near).select("a", "b")).filter("a != b").distinct()
+    first = to_hub.union(entries.join(center, "shingle").filter(near).select("a", "b")).filter("a != b").distinct()
     first = materialize(_linked(first, sets, percent), "links")
 
     # Cells are the members of a group that are connected by now.
     roots = connected_components(first).select("node", "root")
     cells = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    cells = materialize(cells.select("group", "root", "node", "n_shingles", "prefix"), "cells")
+    cells = materialize(cells.select("group", "root", "node", "n_shingles", "prefix", *parities), "cells")
     entries = cells.groupBy("group", "root", "n_shingles").agg(F.first("prefix").alias("prefix"), F.count("*").alias("size")).select(
-        "group", "root", "n_shingles", "size", F.explode("prefix").alias("shingle"))
+        "group", "root", "n_shingles", "size", "prefix", own, F.explode("prefix.shingle").alias("shingle"))
     # Only what lies outside a shingle's main component is compared, with everything that has the shingle.
     main = (entries.groupBy("shingle", "root").agg(F.sum("size").alias("size"))
             .groupBy("shingle").agg(F.max(F.struct("size", "root")).alias("top"), F.count("*").alias("roots"))
             .filter("roots > 1").select("shingle", F.col("top.root").alias("main")))
     open_entries = entries.join(main, "shingle")
-    a, b = (open_entries.select("shingle", "main", F.col("group").alias(f"group_{s}"), F.col("root").alias(f"root_{s}"),
-                                F.col("n_shingles").alias(f"n_{s}")) for s in "ab")
-    pairs = (a.filter("root_a != main").join(b.drop("main"), "shingle").filter("root_a != root_b").filter(near)
-             .filter("root_b = main OR root_a < root_b").select("group_a", "root_a", "group_b", "root_b").distinct())
+    a, b = (open_entries.select("shingle", "main", *(F.col(c).alias(f"{name}_{s}") for c, name in (
+        ("group", "group"), ("root", "root"), ("n_shingles", "n"), ("prefix", "prefix"), ("own", "own")))) for s in "ab")
+    # Two groups meet once, at the first shingle that both prefixes have.
+    meet = F.array_intersect("prefix_a.shingle", "prefix_b.shingle")[0] == F.col("shingle")
+
+    def missing(one: str, other: str) -> Column:
+        """Shingles of one prefix that the other set can't have, as its own prefix goes beyond them."""
+        return F.size(F.filter(F.array_except(one, other), lambda s: s < F.element_at(other, -1)))
+
+    most = F.least(F.col("n_a") - F.col("own_a") - missing("prefix_a", "prefix_b"), F.col("n_b") - F.col("own_b") - missing("prefix_b", "prefix_a"))
+    meet = meet & (most * 100 >= (F.col("n_a") + F.col("n_b") - most) * percent)
+    pairs = (a.filter("root_a != main").join(b.drop("main"), "shingle").filter("root_a != root_b").filter(near & meet)
+             .filter("root_b = main OR root_a < root_b").select(*(f"{c}_{s}" for s in "ab" for c in ("group", "root", "own", "n"))))
+    pairs = pairs.withColumn("apart", F.col("own_a") + F.col("own_b"))
     for s in "ab":
-        cell = cells.select(F.col("group").alias(f"group_{s}"), F.col("root").alias(f"root_{s}"), F.col("node").alias(s))
-        pairs = pairs.join(cell, [f"group_{s}", f"root_{s}"]).drop(f"group_{s}", f"root_{s}")
+        cell = cells.select(*(F.col(c).alias(f"{c}_{s}") for c in ("group", "root", *parities)), F.col("node").alias(s))
+        pairs = pairs.join(cell, [f"group_{s}", f"root_{s}"])
+    # Each odd bit of the two sets together stands for at least one shingle that only one of them has.
+    apart = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in parities), F.col("apart"))
+    pairs = pairs.filter(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
     second = _linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent)
     return first.union(materialize(second, "links"))
 
