@@ -98,7 +98,11 @@ def quality_gate(patients: DataFrame) -> DataFrame:
 
     Columns: the 25 intake columns, ``Copies`` and ``Reasons``.
     """
-    distinct = distinct_rows(patients)
+    return judge_rows(distinct_rows(patients))
+
+
+def judge_rows(distinct: DataFrame) -> DataFrame:
+    """``quality_gate`` for rows that are distinct already, with their ``Copies``."""
     versions = _versions_per_id(distinct).select(F.col("ID").alias("_vid"), "Versions")
     # A NULL-safe join keeps Spark from inferring an "ID is not NULL" filter on
     # the version side, so both sides share one plan for the distinct rows and

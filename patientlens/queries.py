@@ -24,7 +24,7 @@ from patientlens.sources.intake import (
     read_activity, read_audit, read_intake, read_table, rename_positional, rename_staging as
     _rename_staging, table_path,
 )
-from patientlens.streaming import monitors
+from patientlens.streaming import monitors, source_load
 
 # ---------------------------------------------------------------- inputs
 
@@ -562,6 +562,16 @@ def stream_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/sink")
 
 
+def stream_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide patients from the six normalised tables that the streaming load keeps, quarantine included."""
+    work = new_work_dir(spark, "stream_source")
+    for keep, table in ((source_load.stream_source_tables, "source"), (source_load.stream_staged_rows, "staged")):
+        source = monitors.stream_table(spark, data_dir, STAGING_SCHEMA, "patient_records.parquet")
+        keep(source, f"{work}/{table}", f"{work}/{table}_checkpoint")
+    source_load.refresh_quarantine(spark, f"{work}/staged", f"{work}/quarantine")
+    return warehouse.rejoin_normalised(source_load.read_source_tables(spark, f"{work}/source"))
+
+
 def stream_bulk_change_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-change groups kept by the streaming audit monitor."""
     work = new_work_dir(spark, "stream_bulk")

@@ -50,7 +50,7 @@ def stream_table(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
-def _run(writer, available_now: bool):
+def run_stream(writer, available_now: bool):
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
@@ -64,15 +64,12 @@ def stream_anomaly_flags(intake: DataFrame, sink: str, checkpoint: str,
     flagged = rules.detect_anomalies(rename_positional(intake), rules=rules.FIXED_RULES)
     writer = (flagged.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", sink))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def stream_bulk_change_counts(audit: DataFrame, sink: str, checkpoint: str,
                               available_now: bool = True):
     """Keep distinct-entry counts per (account, table, action, day) as entries arrive."""
-    spark = audit.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     counts = (audit.dropDuplicates(["LogID"])
               .groupBy("ActionBy", "TableName", "ActionType",
                        F.to_date("ActionDate").alias("ChangeDate"))
@@ -84,7 +81,7 @@ def stream_bulk_change_counts(audit: DataFrame, sink: str, checkpoint: str,
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def latest_per_key(published: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -156,7 +153,7 @@ def _incremental_by_user(activity_stream: DataFrame, log: str, sink: str, checkp
 
     writer = (activity_stream.writeStream.foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def _valid_sessions(published: DataFrame) -> DataFrame:
