@@ -1,9 +1,9 @@
-"""Removal of lines that repeat across documents, without moving texts.
+"""Removal of lines that repeat across documents, found without moving texts.
 
-Only 128-bit hashes of lines are shuffled.  They are range-partitioned and sorted by hash, document
+To find them, only 128-bit hashes of lines are shuffled.  They are range-partitioned and sorted by hash, document
 and position, so a line's first occurrence is followed by all others.  Ranges may split a line that
 very many documents share: each task also gets the few rows next to its range.  What comes back is a
-compressed bitmap of kept lines for each document that loses any.
+compressed bitmap of kept lines for each document that loses any.  Texts move once, to meet their bitmaps.
 """
 
 from __future__ import annotations
@@ -150,6 +150,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     text = F.col("row.text")
     n_lines = F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1, F.lit(1))
     rows = docs.select(F.struct("*").alias("row"))  # whatever the columns are called
-    return rows.join(maps, F.col("row.doc_id") == F.col("doc_id"), "left").select(
+    # Texts are always shuffled here: a plan that turns to it only beyond some size would surprise there.
+    return rows.hint("merge").join(maps, F.col("row.doc_id") == F.col("doc_id"), "left").select(
         "row", n_lines.cast("long").alias("n_lines"), F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
         "keep").mapInArrow(run, schema)
