@@ -32,10 +32,11 @@ ENTITY = re.compile(rf"""
   | (?<!\w)(?P<account>\d(?:[ -]?\d){{12,18}})(?!\w)
   | (?<!\w)(?P<phone>(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)\ ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}|\+\d(?:[ -]?\d){{8,13}})(?!\w)
   | (?<!\w)(?P<social>\d{{3}}-\d{{2}}-\d{{4}})(?!\w)
-  | (?<!\w)(?i:token|secret|password|passwd|api[_-]?key)\s*[=:]\s*["']?(?P<secret>[\w+/.-]{{8,}})
+  | (?<!\w)(?i:token|secret|password|passwd|api[_-]?key)\s*[=:]\s*["']?(?P<secret>(?=[_+/.-]*[^\W_])[\w+/.-]{{8,}})
   | (?<!\w)(?:{MALE})\.?\ (?P<male>{NAME})
   | (?<!\w)(?:{FEMALE})\.?\ (?P<female>{NAME})
 """, re.VERBOSE)
+ATTEMPTS = 100  # to find a surrogate that nothing else has
 MAYBE = re.compile(rf"[0-9@]|(?:token|secret|password|passwd|key)\s*[=:]|\b(?:{MALE}|{FEMALE})\b", re.IGNORECASE)
 
 #: First names by gender and script, and syllables of last names by script.
@@ -83,7 +84,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         found = value[0] + _letters(value[1:], stream)
         valid = kind == "account" and _check_sum(value) == 0
         return found[:-1] + str(-_check_sum(found[:-1] + "0") % 10) if valid else found
-    return _letters(value, stream)
+    more = "a0" * (attempt // 8) if kind == "secret" else ""  # short ones may have no free value of their length
+    return _letters(value + more, stream)
 
 
 def _check_sum(digits: str) -> int:
@@ -163,8 +165,8 @@ def find_entities(docs: DataFrame) -> DataFrame:
 def assign_surrogates(values: DataFrame, key: bytes) -> DataFrame:
     """``kind``, ``value`` and ``replacement`` of distinct entities.
 
-    Where several get the same replacement, or one that occurs as an entity itself, all but the first
-    try again until none clashes.
+    Where several get the same replacement, or one that occurs as an entity of any kind, all but the first
+    try again until none clashes.  After ``ATTEMPTS`` an error says so.
     """
     def derive(batches):
         for batch in batches:
@@ -175,11 +177,11 @@ def assign_surrogates(values: DataFrame, key: bytes) -> DataFrame:
                                              ["kind", "value", "attempt", "replacement", "normal"])
 
     schema = "kind string, value string, attempt int, replacement string, normal string"
-    real = values.select("kind", F.col("value").alias("normal"))
+    real = values.select(F.col("value").alias("normal"), F.lit(True).alias("taken")).distinct()
     state = materialize(values.select("kind", "value", F.lit(0).alias("attempt")).mapInArrow(derive, schema), "surrogates")
-    while True:
+    for _ in range(ATTEMPTS):
         owners = state.groupBy("kind", "normal").agg(F.min(F.struct("attempt", "value")).alias("owner"))
-        owners = owners.join(real.withColumn("taken", F.lit(True)), ["kind", "normal"], "left")
+        owners = owners.join(real, "normal", "left")
         checked = state.join(owners, ["kind", "normal"]).withColumn(
             "clash", F.col("taken").isNotNull() | (F.col("owner.value") != F.col("value")))
         checked = materialize(checked.select("kind", "value", "attempt", "replacement", "normal", "clash"), "surrogates")
@@ -187,6 +189,7 @@ def assign_surrogates(values: DataFrame, key: bytes) -> DataFrame:
             return checked.select("kind", "value", "replacement")
         again = checked.filter("clash").select("kind", "value", (F.col("attempt") + 1).alias("attempt")).mapInArrow(derive, schema)
         state = materialize(checked.filter("NOT clash").drop("clash").union(again), "surrogates")
+    raise RuntimeError(f"some entities have no surrogate of their own after {ATTEMPTS} attempts")
 
 
 def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:

@@ -72,3 +72,14 @@ def test_no_two_entities_share_a_surrogate(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert surrogates.replace_entities(documents(spark).limit(0), KEY).count() == 0
+
+
+def test_form_blanks_stay_and_scarce_values_end(spark):
+    """Secrets made up for the test: blanks of a form, and two that leave no other value of their length."""
+    rows = [(1, "Password: ________ token = --------", "en", "s1", 0), (2, "password: a_______ secret = Z-------", "en", "s1", 0)]
+    rows += [(10 + k, f"password: {c}_______", "en", "s1", 0) for k, c in enumerate("bcdefghijklmnopqrstuvwxyz")]
+    docs = spark.createDataFrame(rows, documents(spark).schema)
+    found = {r["doc_id"]: r for r in surrogates.replace_entities(docs, KEY).collect()}
+    assert (found[1]["text"], found[1]["n_replaced"]) == (rows[0][1], 0)
+    secrets = {r["text"].split()[1] for k, r in found.items() if k > 1}
+    assert len(secrets) == 26 and not secrets & {f"{c}_______" for c in "abcdefghijklmnopqrstuvwxyz"}
