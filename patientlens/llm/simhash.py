@@ -146,6 +146,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, threshold: int = 2) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, threshold: int = 2) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id; columns unchanged."""
-    kept = near_duplicates(docs, shingle, threshold).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Of each group of near-duplicates the document with the smallest id; columns unchanged.
+
+    Rows that repeat both id and text count once.  Rows without id aren't compared, and stay.
+    """
+    named = docs.filter("doc_id IS NOT NULL")
+    kept = near_duplicates(named, shingle, threshold).filter("doc_id = component_id").select("doc_id").distinct()
+    return (named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+            .union(docs.filter("doc_id IS NULL")))
