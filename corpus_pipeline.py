@@ -18,10 +18,17 @@ LEAST_SCORE = 0.5  # below it no language is clear
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a clear language, and name it where ``lang`` is missing."""
-    known = language.identify(docs, language.train(docs))
-    return (known.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+    """Keep documents in a clear language, and name it where ``lang`` is missing.
+
+    If no document names a language, there is nothing to learn from: all texts with letters stay.
+    """
+    if docs.filter("lang IS NOT NULL").isEmpty():
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    # Columns of the corpus may be called like those of the prediction.
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    known = language.identify(rows, language.train(docs))
+    clear = known.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
+    return clear.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
