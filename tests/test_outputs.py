@@ -16,7 +16,7 @@ from tests.conftest import data_dir
 
 def odd_text_rows(spark):
     # Made-up intake rows with awkward text for the test.
-    texts = [None, "", " ", "a,b", 'say "hi"', "tab\there", "two  spaces", "Ōsterlund", "é"]
+    texts = [None, "", " ", "a,b", 'say "hi"', "tab\there", "line\nfeed", "carriage\rreturn", "both\r\n", "\n", "two  spaces", "Ōsterlund", "é"]
     rows = []
     for i, text in enumerate(texts):
         values = [i, text, 40, text] + [text] * 13 + [float("nan") if i == 2 else 1.5, 2,
