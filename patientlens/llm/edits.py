@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 CLASSES = 256  # of characters
 STEPS = 4096  # after so many, each class goes on with the moves of another one, drawn anew every time
 BAND = 6  # samples that agree in a band
+AT_ONCE = 256  # texts in memory
 
 _RNG = np.random.default_rng(20)
 
@@ -91,17 +92,23 @@ def fingerprint(text: str) -> str:
     return f"{level:x}" + SIGNS[places % len(SIGNS), read].tobytes().decode()
 
 
-def fingerprints(docs: DataFrame, column: str = "text", name: str = "fingerprint") -> DataFrame:
-    """All rows and columns of ``docs``, then the fingerprint of a text column; a NULL text counts as empty."""
-    docs = docs.drop(name)
-    at = docs.columns.index(column)
+def fingerprints(docs: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
+    """All rows and columns of ``docs``, then the fingerprint of each text column that ``names`` names.
+
+    By default it is ``fingerprint`` for ``text``.  A NULL text counts as empty.
+    """
+    names = names or {"text": "fingerprint"}
+    docs = docs.drop(*names.values())
+    places = [docs.columns.index(column) for column in names]
 
     def run(batches):
         for batch in batches:
-            found = pa.array([fingerprint(t or "") for t in batch.column(at).to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, name])
+            for k in range(0, batch.num_rows, AT_ONCE):
+                some = batch.slice(k, AT_ONCE)
+                found = [pa.array([fingerprint(t or "") for t in some.column(at).to_pylist()], pa.string()) for at in places]
+                yield pa.RecordBatch.from_arrays([*some.columns, *found], [*batch.schema.names, *names.values()])
 
-    return docs.mapInArrow(run, docs.withColumn(name, F.lit("")).schema)
+    return docs.mapInArrow(run, docs.withColumns({name: F.lit("") for name in names.values()}).schema)
 
 
 def _likeness(a: str | None, b: str | None) -> float:
