@@ -158,30 +158,36 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     first = to_hub.union(entries.join(center, "shingle").filter(near).select("a", "b")).filter("a != b").distinct()
     first = materialize(_linked(first, sets, percent), "links")
 
+    def enough(missing_b: Column, missing_a: Column) -> Column:
+        """Whether sets can be linked if at least so many shingles of each are missing in the other."""
+        most = F.least(F.col("n_a") - missing_b, F.col("n_b") - missing_a)
+        return most * 100 >= (F.col("n_a") + F.col("n_b") - most) * percent
+
     # Cells are the members of a group that are connected by now.
     roots = connected_components(first).select("node", "root")
     cells = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     cells = materialize(cells.select("group", "root", "node", "n_shingles", "prefix", *parities), "cells")
     entries = cells.groupBy("group", "root", "n_shingles").agg(F.first("prefix").alias("prefix"), F.count("*").alias("size")).select(
-        "group", "root", "n_shingles", "size", "prefix", own, F.explode("prefix.shingle").alias("shingle"))
+        "group", "root", "n_shingles", "size", "prefix", own, F.posexplode("prefix.shingle").alias("place", "shingle"))
     # Only what lies outside a shingle's main component is compared, with everything that has the shingle.
     main = (entries.groupBy("shingle", "root").agg(F.sum("size").alias("size"))
             .groupBy("shingle").agg(F.max(F.struct("size", "root")).alias("top"), F.count("*").alias("roots"))
             .filter("roots > 1").select("shingle", F.col("top.root").alias("main")))
     open_entries = entries.join(main, "shingle")
     a, b = (open_entries.select("shingle", "main", *(F.col(c).alias(f"{name}_{s}") for c, name in (
-        ("group", "group"), ("root", "root"), ("n_shingles", "n"), ("prefix", "prefix"), ("own", "own")))) for s in "ab")
-    # Two groups meet once, at the first shingle that both prefixes have.
+        ("group", "group"), ("root", "root"), ("n_shingles", "n"), ("prefix", "prefix"), ("own", "own"), ("place", "place")))) for s in "ab")
+    # Two groups meet once, at the first shingle that both prefixes have: all before it are missing in the other.
+    # Plain numbers come first, as they settle most pairs without a look at the prefixes.
+    early = enough(F.col("own_a") + F.col("place_a"), F.col("own_b") + F.col("place_b"))
     meet = F.array_intersect("prefix_a.shingle", "prefix_b.shingle")[0] == F.col("shingle")
 
     def missing(one: str, other: str) -> Column:
         """Shingles of one prefix that the other set can't have, as its own prefix goes beyond them."""
         return F.size(F.filter(F.array_except(one, other), lambda s: s < F.element_at(other, -1)))
 
-    most = F.least(F.col("n_a") - F.col("own_a") - missing("prefix_a", "prefix_b"), F.col("n_b") - F.col("own_b") - missing("prefix_b", "prefix_a"))
-    meet = meet & (most * 100 >= (F.col("n_a") + F.col("n_b") - most) * percent)
-    pairs = (a.filter("root_a != main").join(b.drop("main"), "shingle").filter("root_a != root_b").filter(near & meet)
-             .filter("root_b = main OR root_a < root_b").select(*(f"{c}_{s}" for s in "ab" for c in ("group", "root", "own", "n"))))
+    late = enough(F.col("own_a") + missing("prefix_a", "prefix_b"), F.col("own_b") + missing("prefix_b", "prefix_a"))
+    pairs = (a.filter("root_a != main").join(b.drop("main"), "shingle")
+             .filter(F.expr("root_a != root_b AND (root_b = main OR root_a < root_b)") & near & early & meet & late).select(*(f"{c}_{s}" for s in "ab" for c in ("group", "root", "own", "n"))))
     pairs = pairs.withColumn("apart", F.col("own_a") + F.col("own_b"))
     for s in "ab":
         cell = cells.select(*(F.col(c).alias(f"{c}_{s}") for c in ("group", "root", *parities)), F.col("node").alias(s))
