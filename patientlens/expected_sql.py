@@ -2,7 +2,8 @@
 
 Each ``sql/<query>.sql`` file states what the query of that name returns, in
 DuckDB's SQL dialect, over the input tables registered as views under their
-table names (``patient_records``, ``audit_trail``, ``user_activity``).  The
+table names (``patient_records``, ``patient_deliveries``,
+``audit_trail``, ``user_activity``).  The
 tests run both and compare the rows.  ``{name}`` stands for the common table
 expression in ``sql/shared/<name>.sql``.
 """

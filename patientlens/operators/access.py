@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patientlens.functions.scalars import pseudonym
+from patientlens.functions.scalars import age_group, pseudonym
 
 ADMIN_COLUMNS = [
     "PatientID", "Country", "Age", "Gender", "CancerStage", "TumorSize",
@@ -132,3 +132,17 @@ def reidentification_risk(results: DataFrame, k: int = 5) -> DataFrame:
     return (results.groupBy("Country", "Age", "CancerStage", "TreatmentType")
             .agg(F.count_distinct("PatientID").alias("Patients"))
             .filter((F.col("Patients") >= 1) & (F.col("Patients") < k)))
+
+
+def safe_release(results: DataFrame, secret: str, k: int = 5) -> DataFrame:
+    """The viewer's masked rows with age bands, without those that fewer than ``k`` patients share.
+
+    Patients are counted for each combination of country, age band, stage and treatment; NULL is a value of its
+    own.  Rows without patient id are released where enough known patients share their combination.
+    """
+    visible = ["Country", "AgeGroup", "CancerStage", "TreatmentType"]
+    rows = results.withColumn("AgeGroup", age_group("Age")).select("PatientID", *visible, "AnomalyType").distinct()
+    # Counted per patient first, so a combination that many share isn't one task.
+    shared = rows.groupBy(*visible).agg(F.count_distinct("PatientID").alias("_patients")).filter(F.col("_patients") >= k)
+    same = [rows[c].eqNullSafe(shared[c]) for c in visible]
+    return rows.join(shared, same, "left_semi").select(pseudonym("PatientID", secret).alias("MaskedPatientID"), *visible, "AnomalyType")

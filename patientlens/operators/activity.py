@@ -1,26 +1,19 @@
 """Dashboard activity: sessions with an idle gap, and sign-in lockouts.
 
-Both analyses follow each account's events in time order.  A window over the
-whole account would put every event of a busy account (a shared ``admin``
-login, a service account) into one task.  Instead events are split into
-(account, hour) slices: each slice is ordered by its own window task, and what
-crosses a slice boundary — the previous event time, the open session, the
-running count of failed sign-ins — is carried in a small table with one row
-per (account, hour), which is far smaller than the events.  The results are
-exactly those of one ordered pass over each account.
+Both analyses follow each account's events in time order.  The events lie in sorted ranges of bounded
+size, and what one range leaves open goes on to the next (see ``ordered.carry``).  So a busy account, such as
+a shared ``admin`` login, spreads over many tasks, even if all its events fall into one minute.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patientlens.operators import ordered
+
 DEFAULT_GAP_SECONDS = 900
 DEFAULT_FAILURE_LIMIT = 3
-# Width of the time slices that are ordered independently (any width gives the same results).
-SLICE_UNIT = "hour"
-
-
 EVENT_COLUMNS = ["UserName", "EventTime", "EventID", "Action", "Success"]
 
 
@@ -37,17 +30,7 @@ def _seconds_interval(seconds: int) -> Column:
     return F.expr(f"INTERVAL '{int(seconds)}' SECOND")
 
 
-def _slice() -> Column:
-    """The time slice of an event: its hour, so one busy account-day spans 24 tasks."""
-    return F.date_trunc(SLICE_UNIT, F.col("EventTime"))
-
-
-def _slice_window() -> Window:
-    return Window.partitionBy("UserName", "_slice").orderBy("EventTime", "EventID")
-
-
-def _slices_window() -> Window:
-    return Window.partitionBy("UserName").orderBy("_slice")
+IN_ORDER = ["UserName", "EventTime", "EventID"]
 
 
 def session_events(activity: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
@@ -56,29 +39,11 @@ def session_events(activity: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS)
     A session starts at an account's first event and at every event more than
     ``gap_seconds`` after the account's previous event (ordered by time, then id).
     """
-    events = unique_events(activity).withColumn("_slice", _slice())
-    w = _slice_window()
-    events = events.withColumn("_prev", F.lag("EventTime").over(w))
-    slices = (events.groupBy("UserName", "_slice").agg(F.max("EventTime").alias("_last"))
-              .withColumn("_prev_slice_last", F.lag("_last").over(_slices_window()))
-              .drop("_last"))
-    events = events.join(slices, ["UserName", "_slice"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_slice_last"))
-    starts = prev.isNull() | ((F.col("EventTime") - prev) > _seconds_interval(gap_seconds))
-    events = events.withColumn("_is_start", starts).drop("_prev", "_prev_slice_last")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    events = events.withColumn(
-        "_local_start",
-        F.last(F.when(F.col("_is_start"), F.col("EventTime")), ignorenulls=True).over(running))
-    carried = (events.groupBy("UserName", "_slice")
-               .agg(F.max(F.when(F.col("_is_start"), F.col("EventTime"))).alias("_slice_start"))
-               .withColumn("_carry", F.last("_slice_start", ignorenulls=True).over(
-                   _slices_window().rowsBetween(Window.unboundedPreceding, -1)))
-               .drop("_slice_start"))
-    events = events.join(carried, ["UserName", "_slice"])
-    return events.select(
-        "UserName", "EventTime", "EventID", "Action", "Success",
-        F.coalesce("_local_start", "_carry").alias("SessionStart"))
+    events = ordered.in_ranges(unique_events(activity), IN_ORDER)
+    events = ordered.carry(events, "UserName", {"_before": F.col("EventTime")}, skip_own=True)
+    starts = F.col("_before").isNull() | (F.col("EventTime") - F.col("_before") > _seconds_interval(gap_seconds))
+    events = ordered.carry(events, "UserName", {"SessionStart": F.when(starts, F.col("EventTime"))})
+    return events.select(*EVENT_COLUMNS, "SessionStart")
 
 
 def activity_sessions(activity: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
@@ -128,36 +93,14 @@ def login_attempts(activity: DataFrame) -> DataFrame:
 def failure_runs(attempts: DataFrame) -> DataFrame:
     """Each attempt with ``FailureRun``: failures in a row up to and including it.
 
-    A success resets the run to 0.  Runs that continue across time slices are
-    carried from a per-(account, slice) summary.
+    A success resets the run to 0.
     """
-    attempts = attempts.withColumn("_slice", _slice())
-    w = _slice_window()
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    attempts = (attempts.withColumn("_rn", F.row_number().over(w))
-                .withColumn("_last_ok", F.max(F.when(F.col("Success"), F.col("_rn"))).over(running)))
-    slices = attempts.groupBy("UserName", "_slice").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(F.when(F.col("Success"), F.col("_rn"))).alias("_last_ok_rn"),
-    )
-    slices_w = _slices_window()
-    before = slices_w.rowsBetween(Window.unboundedPreceding, -1)
-    slices = (slices
-              .withColumn("_trailing", F.col("_n") - F.coalesce(F.col("_last_ok_rn"), F.lit(0)))
-              .withColumn("_cum", F.sum("_n").over(slices_w.rowsBetween(Window.unboundedPreceding, 0))))
-    last_ok_slice = F.last(
-        F.when(F.col("_last_ok_rn").isNotNull(), F.struct("_cum", "_trailing")),
-        ignorenulls=True).over(before)
-    slices = slices.withColumn("_prior", last_ok_slice)
-    prior_total = F.col("_cum") - F.col("_n")
-    carry = F.when(F.col("_prior").isNull(), prior_total).otherwise(
-        F.col("_prior._trailing") + (prior_total - F.col("_prior._cum")))
-    slices = slices.select("UserName", "_slice", carry.alias("_carry"))
-    attempts = attempts.join(slices, ["UserName", "_slice"])
-    run = F.when(F.col("_last_ok").isNotNull(), F.col("_rn") - F.col("_last_ok")).otherwise(
-        F.col("_carry") + F.col("_rn"))
-    return attempts.select("UserName", "EventTime", "EventID", "Success",
-                           run.cast("bigint").alias("FailureRun"))
+    rows = ordered.number_rows(ordered.in_ranges(attempts, IN_ORDER), "_number")
+    rows = ordered.carry(rows, "UserName", {"_known": F.lit(True)}, skip_own=True)
+    # Runs are counted from the last success, or from before the account's first attempt.
+    restart = F.when(F.col("Success"), F.col("_number")).when(F.col("_known").isNull(), F.col("_number") - 1)
+    rows = ordered.carry(rows, "UserName", {"_restart": restart})
+    return rows.select("UserName", "EventTime", "EventID", "Success", (F.col("_number") - F.col("_restart")).alias("FailureRun"))
 
 
 def login_lockouts(activity: DataFrame, limit: int = DEFAULT_FAILURE_LIMIT) -> DataFrame:

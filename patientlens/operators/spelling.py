@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patientlens.operators import rules
+from patientlens.session import materialize
 
 WHITE_SPACE = " \t\n\r"
 
@@ -58,3 +59,17 @@ def spelling_variants(patients: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("_spellings"), F.min(F.struct(-F.col("Rows"), "Value")).alias("_main"))
             .filter("_spellings > 1").select("Column", "_plain", F.col("_main.Value").alias("MainSpelling")))
     return values.join(main, ["Column", "_plain"]).select("Column", "Value", "Rows", "MainSpelling")
+
+
+def clean_spelling(patients: DataFrame) -> DataFrame:
+    """All rows, with each value of ``spelling_variants`` replaced by its most used spelling.
+
+    The map is stored first, so Spark knows its size when it chooses how to join it.
+    """
+    variants = materialize(spelling_variants(patients).filter("Value != MainSpelling"), "spellings")
+    cleaned = patients
+    for row in variants.select("Column").distinct().collect():  # at most one row for each text column
+        name = row["Column"]
+        spellings = variants.filter(F.col("Column") == name).select(F.col("Value").alias(name), "MainSpelling")
+        cleaned = cleaned.join(spellings, name, "left").withColumn(name, F.coalesce("MainSpelling", name)).drop("MainSpelling")
+    return cleaned.select(*patients.columns)

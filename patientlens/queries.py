@@ -1,8 +1,8 @@
 """Ready-to-run jobs over a data folder.
 
-Every function here takes a Spark session and the folder holding the three
-input tables (``patient_records``, ``audit_trail`` and ``user_activity`` as
-Parquet) and returns a DataFrame over the whole tables.  Jobs that publish
+Every function here takes a Spark session and the folder holding the input
+tables (``patient_records``, ``patient_deliveries``, ``audit_trail`` and
+``user_activity`` as Parquet) and returns a DataFrame over the whole tables.  Jobs that publish
 files or tables write them below a fresh folder in the cluster's shared
 checkpoint location (``spark.checkpoint.dir``) and return what they stored.
 Parameters take their documented defaults; the operator modules expose them.
@@ -13,18 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patientlens.operators import (
-    access, activity, audit as audit_ops, ordered, profile, quality, regression, reports,
+    access, activity, audit as audit_ops, history, ordered, profile, quality, regression, reports,
     rules, screening, spelling, warehouse,
 )
 from patientlens.plans import dashboard, detection, loads
 from patientlens.schemas import STAGING_SCHEMA
 from patientlens.session import masking_secret, materialize, new_work_dir
 from patientlens.sources import database, files
+from patientlens.sources.snapshots import replace_table
 from patientlens.sources.intake import (
-    read_activity, read_audit, read_intake, read_table, rename_positional, rename_staging as
+    read_activity, read_audit, read_deliveries, read_intake, read_table, rename_positional, rename_staging as
     _rename_staging, table_path,
 )
-from patientlens.streaming import monitors, source_load
+from patientlens.streaming import current_anomalies, monitors, source_load
 
 # ---------------------------------------------------------------- inputs
 
@@ -146,6 +147,11 @@ def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.spelling_variants(_patients(spark, data_dir))
 
 
+def clean_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the intake with its most used spellings beside the original; the stored table."""
+    return replace_table(spelling.clean_spelling(_patients(spark, data_dir)), f"{new_work_dir(spark, 'clean_intake')}/patient_records")
+
+
 def age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age band of every intake row."""
     return profile.age_groups(_patients(spark, data_dir))
@@ -214,6 +220,11 @@ def viewer_reidentification_risk(spark: SparkSession, data_dir: str) -> DataFram
     return access.reidentification_risk(_results(spark, data_dir), k=5)
 
 
+def viewer_safe_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewer's masked rows that at least 5 patients share."""
+    return access.safe_release(_results(spark, data_dir), masking_secret(spark), k=5)
+
+
 # --------------------------------------------------------------- reports
 
 
@@ -482,6 +493,40 @@ def account_security_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_ops.account_security_review(read_audit(spark, data_dir), read_activity(spark, data_dir))
 
 
+# ------------------------------------------------- deliveries over time
+
+
+def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each patient's record with its period; the stored table."""
+    versions = history.patient_history(history.dated_records(read_deliveries(spark, data_dir)))
+    return replace_table(versions, f"{new_work_dir(spark, 'patient_history')}/PatientHistory")
+
+
+def _episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.anomaly_lifecycle(history.dated_records(read_deliveries(spark, data_dir)))
+
+
+def anomaly_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each patient's anomaly first appeared, and when a later record cleared it."""
+    return _episodes(spark, data_dir)
+
+
+def anomaly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalies opened, cleared and open at the end of every month."""
+    return history.anomaly_trend(_episodes(spark, data_dir), read_deliveries(spark, data_dir))
+
+
+def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, unusable records and new, changed and unchanged patients of each delivery."""
+    deliveries = read_deliveries(spark, data_dir)
+    return history.delivery_report(deliveries, history.dated_records(deliveries))
+
+
+def edits_before_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last audit entry about a patient before each of its anomalies."""
+    return history.edits_before_anomalies(_episodes(spark, data_dir), read_audit(spark, data_dir))
+
+
 # -------------------------------------------------------------- activity
 
 
@@ -572,6 +617,14 @@ def stream_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.rejoin_normalised(source_load.read_source_tables(spark, f"{work}/source"))
 
 
+def stream_current_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the deliveries; the anomalies of each patient's newest record."""
+    work = new_work_dir(spark, "stream_current")
+    source = monitors.stream_table(spark, data_dir, current_anomalies.DELIVERY_SCHEMA, "patient_deliveries.parquet")
+    current_anomalies.stream_current_anomalies(source, f"{work}/results", f"{work}/checkpoint")
+    return current_anomalies.read_current_anomalies(spark, f"{work}/results")
+
+
 def stream_bulk_change_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-change groups kept by the streaming audit monitor."""
     work = new_work_dir(spark, "stream_bulk")

@@ -66,6 +66,13 @@ def read_intake(spark: SparkSession, data_dir: str, name: str = "patient_records
     return rename_positional(read_table(spark, data_dir, name))
 
 
+def read_deliveries(spark: SparkSession, data_dir: str, name: str = "patient_deliveries") -> DataFrame:
+    """Delivered records: ``LoadID``, ``LoadedAt`` and the intake's columns in the canonical layout."""
+    raw = read_table(spark, data_dir, name)
+    return raw.select(F.col(raw.columns[0]).cast("bigint").alias("LoadID"), F.col(raw.columns[1]).cast("timestamp_ntz").alias("LoadedAt"),
+                      *(F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(raw.columns[2:], INTAKE_SCHEMA.fields, strict=True)))
+
+
 def read_audit(spark: SparkSession, data_dir: str, name: str = "audit_trail") -> DataFrame:
     df = read_table(spark, data_dir, name)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in AUDIT_SCHEMA.fields])

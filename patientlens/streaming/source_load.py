@@ -8,15 +8,12 @@ Two streams read the intake, each with progress and state of its own:
   the order nor the batches in which rows arrive matter to a smallest and a largest row.
 * ``stream_staged_rows`` counts the copies of every distinct row, from which the quarantine follows.
 
-A micro-batch writes only the patients that it touched, for all six tables, and then becomes
-visible in one step, so the tables always agree.  A batch repeated after a restart takes the place of its
-first attempt.  ``compact`` merges the batches so far, to keep reading fast.
+A micro-batch writes only the patients that it touched, for all six tables (see ``changes``).
+``compact`` merges the batches so far, to keep reading fast.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +22,7 @@ from patientlens.operators import quality
 from patientlens.schemas import CANONICAL_COLUMNS, DECIMAL_TYPES, RISK_FACTOR_COLUMNS, SYMPTOM_COLUMNS
 from patientlens.sources import snapshots
 from patientlens.sources.intake import rename_positional
+from patientlens.streaming import changes
 from patientlens.streaming.monitors import run_stream
 
 TABLE_COLUMNS = {
@@ -35,19 +33,7 @@ TABLE_COLUMNS = {
     "Treatment": ["TreatmentType", "CostUSD"],
     "Outcome": ["SurvivalRate", "EconomicBurden", "EarlyDiagnosis", "Diagnosis"],
 }
-BATCH, MERGED = "-", "~"  # in names of versions; merged ones sort behind the batches that they hold
-
-
-def _name(batch_id: int, kind: str) -> str:
-    return f"{batch_id:012d}{kind}{uuid.uuid4().hex}"
-
-
-def _visible(spark: SparkSession, folder: str) -> list[str]:
-    """The newest merged version and the last attempt of every batch after it."""
-    names = snapshots.complete_versions(spark, folder)
-    merged = max((n for n in names if MERGED in n), default="")
-    last = {n.split(BATCH)[0]: n for n in names if MERGED not in n and n > merged}
-    return ([merged] if merged else []) + list(last.values())
+TABLES = {table: ["Loaded", *columns] for table, columns in TABLE_COLUMNS.items()}
 
 
 def patient_changes(versions: DataFrame) -> DataFrame:
@@ -66,17 +52,12 @@ def patient_changes(versions: DataFrame) -> DataFrame:
 
 def stream_source_tables(intake: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
     """Keep the six tables below ``folder`` up to date with the intake stream."""
-    spark, row = intake.sparkSession, F.struct(*CANONICAL_COLUMNS)
+    row = F.struct(*CANONICAL_COLUMNS)
     versions = (rename_positional(intake).filter("ID IS NOT NULL").groupBy("ID")
                 .agg(F.min(row).alias("Low"), F.max(row).alias("High")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        name = _name(batch_id, BATCH)
-        changes = patient_changes(batch).persist()
-        for table, columns in TABLE_COLUMNS.items():
-            changes.select("PatientID", "Loaded", *columns).write.parquet(f"{snapshots.version_path(folder, name)}/{table}")
-        changes.unpersist()
-        snapshots.complete(spark, folder, name)
+        changes.write_batch(patient_changes(batch), folder, batch_id, TABLES)
 
     writer = versions.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return run_stream(writer, available_now)
@@ -84,51 +65,29 @@ def stream_source_tables(intake: DataFrame, folder: str, checkpoint: str, availa
 
 def stream_staged_rows(intake: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
     """Keep every distinct intake row and the number of its copies below ``folder``."""
-    spark = intake.sparkSession
     counts = quality.distinct_rows(rename_positional(intake))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        name = _name(batch_id, BATCH)
-        batch.write.parquet(snapshots.version_path(folder, name))
-        snapshots.complete(spark, folder, name)
+        changes.write_batch(batch, folder, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return run_stream(writer, available_now)
 
 
-def _latest(spark: SparkSession, folder: str, names: list[str], table: str) -> DataFrame:
-    """Each patient's newest row in the given versions of a table, withdrawn ones included."""
-    columns, paths = TABLE_COLUMNS[table], [f"{snapshots.version_path(folder, name)}/{table}" for name in names]
-    version = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -3)  # names sort by batch
-    rows = spark.read.parquet(*paths).withColumn("_version", version)
-    newest = rows.groupBy("PatientID").agg(F.max_by(F.struct("Loaded", *columns), "_version").alias("_row"))
-    return newest.select("PatientID", "_row.*")
-
-
 def read_source_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The six tables after the same batch, without the patients that were withdrawn."""
-    names = _visible(spark, folder)
-    if not names:
-        raise FileNotFoundError(f"nothing was loaded into {folder} yet")
-    return {table: _latest(spark, folder, names, table).filter("Loaded").drop("Loaded") for table in TABLE_COLUMNS}
+    newest = changes.read_newest(spark, folder, TABLES)
+    return {table: rows.filter("Loaded").drop("Loaded") for table, rows in newest.items()}
 
 
 def compact(spark: SparkSession, folder: str) -> None:
-    """Merge the batches so far into one version; run it between batches, not during one.
-
-    Streams go on as before.  The merged batches stay for readers that have begun with them.
-    """
-    names = _visible(spark, folder)
-    if len(names) > 1:
-        merged = _name(int(names[-1][:12]), MERGED)
-        for table in TABLE_COLUMNS:
-            _latest(spark, folder, names, table).write.parquet(f"{snapshots.version_path(folder, merged)}/{table}")
-        snapshots.complete(spark, folder, merged)
+    """Merge the batches of the six tables so far; see ``changes.compact``."""
+    changes.compact(spark, folder, TABLES)
 
 
 def read_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct intake row so far with its ``Copies``."""
-    paths = [snapshots.version_path(folder, name) for name in _visible(spark, folder)]
+    paths = [snapshots.version_path(folder, name) for name in changes.visible_versions(spark, folder)]
     # Counts only grow, so the largest one is the newest.
     return spark.read.parquet(*paths).groupBy(*CANONICAL_COLUMNS).agg(F.max("Copies").alias("Copies"))
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("patient_records", "audit_trail", "user_activity")
+TABLES = ("patient_records", "audit_trail", "user_activity", "patient_deliveries")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

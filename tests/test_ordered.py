@@ -3,7 +3,9 @@
 import datetime
 import random
 
-from patientlens.operators.ordered import dense_number, running_count
+from pyspark.sql import functions as F
+
+from patientlens.operators.ordered import carry, dense_number, in_ranges, running_count
 
 
 def test_dense_number_is_partition_independent(spark):
@@ -52,3 +54,29 @@ def test_one_busy_value_and_a_clock_change(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [r.k for r in got] == list(range(1, 3001))
     assert [(r.t, r.n) for r in got] == sorted(rows)
+
+
+def test_values_are_carried_through_ranges_that_one_key_fills(spark):
+    rng = random.Random(5)
+    rows = [("hot" if n % 3 else rng.choice([None, "a", "z"]), n, rng.choice([None, None, n])) for n in range(4000)]
+    df = spark.createDataFrame(rows, "k string, n int, v int")
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few rows are one range
+    try:
+        ranges = in_ranges(df, ["k", "n"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", partitions)
+    assert ranges.filter("k = 'hot'").select("_range").distinct().count() > 2
+    upto = carry(ranges, "k", {"last": F.col("v")})
+    both = carry(upto, "k", {"next": F.col("v"), "next_row": F.col("n")}, skip_own=True, backwards=True)
+    expected, newest = {}, {}
+    for k, n, v in rows:
+        newest[k] = n if v is not None else newest.get(k)
+        expected[n] = [newest[k]]
+    following, behind = {}, {}
+    for k, n, v in reversed(rows):
+        expected[n] += [following.get(k), behind.get(k)]
+        behind[k] = n
+        if v is not None:
+            following[k] = v
+    assert {r.n: [r["last"], r["next"], r.next_row] for r in both.collect()} == expected
