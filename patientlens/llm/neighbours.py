@@ -20,13 +20,13 @@ ROUNDS = 12  # of k-means
 BLOCK = 64  # entries or queries that are compared at a time
 
 
-def usable(vectors: DataFrame, id_column: str = "vec_id", column: str = "embedding") -> DataFrame:
-    """``id`` and ``vector`` of the rows that can be compared.
+def usable(vectors: DataFrame, is_query: Column, id_column: str = "vec_id", column: str = "embedding") -> DataFrame:
+    """``id``, ``vector`` and ``is_query`` of the rows that can be compared.
 
     Rows without id, and vectors that are NULL, all zero or hold a NULL or non-finite component, are
     left out, as are those of another length than most.
     """
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(column).cast("array<float>").alias("vector"))
+    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(column).cast("array<float>").alias("vector"), is_query.alias("is_query"))
     fine = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     rows = rows.filter(F.col("id").isNotNull() & F.col("vector").isNotNull() & fine & F.exists("vector", lambda x: x != 0))
     usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -94,11 +94,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, centroids: int =
     from at most ``sample_rows`` vectors; every vector is indexed.  A query compares ``share`` of all
     entries at least, and never fewer than ``k`` others if there are as many: vectors without much structure need a large one to find 9 of 10 neighbours.
     """
-    rows = usable(vectors, id_column, column)
-    queries = usable(vectors.filter(is_query), id_column, column)
+    rows = usable(vectors, is_query, id_column, column)
+    queries = rows.filter("is_query").drop("is_query")
     # Of equal vectors only the first k + 1 can be among the k nearest of any query.
     equal = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
-    rows = materialize(rows.withColumn("n", F.row_number().over(equal)).filter(F.col("n") <= k + 1).drop("n"), "vectors")
+    rows = materialize(rows.withColumn("n", F.row_number().over(equal)).filter(F.col("n") <= k + 1).drop("n", "is_query"), "vectors")
     sample = _vectors(rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toArrow()
                       .column(0).combine_chunks())
     result = "query_id long, vec_id long, score double"

@@ -57,3 +57,10 @@ def test_few_or_no_vectors(spark):
     found = neighbours.nearest(df, F.col("vec_id") == 0, share=1.0).collect()
     assert [r["rank"] for r in sorted(found)] == [1, 2, 3]
     assert neighbours.nearest(df.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_queries_of_another_length_take_no_part(spark):
+    df = vectors(spark, [(7000, [1.0] * 8), (7001, [1.0] * 20)]).filter("vec_id < 60 OR vec_id >= 7000")
+    assert neighbours.nearest(df, F.col("vec_id") >= 7000).count() == 0
+    found = neighbours.nearest(df, F.col("vec_id").isin(3, 7000, 7001)).collect()
+    assert {r["query_id"] for r in found} == {3} and len(found) == 10
