@@ -167,34 +167,36 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     roots = connected_components(first).select("node", "root")
     cells = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     cells = materialize(cells.select("group", "root", "node", "n_shingles", "prefix", *parities), "cells")
-    entries = cells.groupBy("group", "root", "n_shingles").agg(F.first("prefix").alias("prefix"), F.count("*").alias("size")).select(
-        "group", "root", "n_shingles", "size", "prefix", own, F.posexplode("prefix.shingle").alias("place", "shingle"))
+    every, some = [f"every_{k}" for k in range(PARITIES)], [f"some_{k}" for k in range(PARITIES)]
+    entries = cells.groupBy("group", "root", "n_shingles").agg(
+        F.first("prefix").alias("prefix"), F.count("*").alias("size"),
+        *(F.bit_and(c).alias(e) for c, e in zip(parities, every)), *(F.bit_or(c).alias(e) for c, e in zip(parities, some)))
+    entries = entries.select("group", "root", "n_shingles", "size", *every, *some, own, F.posexplode("prefix.shingle").alias("place", "shingle"))
     # Only what lies outside a shingle's main component is compared, with everything that has the shingle.
     main = (entries.groupBy("shingle", "root").agg(F.sum("size").alias("size"))
             .groupBy("shingle").agg(F.max(F.struct("size", "root")).alias("top"), F.count("*").alias("roots"))
             .filter("roots > 1").select("shingle", F.col("top.root").alias("main")))
-    open_entries = entries.join(main, "shingle")
-    a, b = (open_entries.select("shingle", "main", *(F.col(c).alias(f"{name}_{s}") for c, name in (
-        ("group", "group"), ("root", "root"), ("n_shingles", "n"), ("prefix", "prefix"), ("own", "own"), ("place", "place")))) for s in "ab")
-    # Two groups meet once, at the first shingle that both prefixes have: all before it are missing in the other.
-    # Plain numbers come first, as they settle most pairs without a look at the prefixes.
+    # Entries carry plain numbers: with whole prefixes, they would grow with the square of a text's length.
+    open_entries = materialize(entries.join(main, "shingle"), "entries")
+    a, b = (open_entries.select("shingle", "main", F.col("n_shingles").alias(f"n_{s}"), *(
+        F.col(c).alias(f"{c}_{s}") for c in ("group", "root", "own", "place", *every, *some))) for s in "ab")
+    # At the first shingle that both prefixes have, all before it are missing in the other set.
     early = enough(F.col("own_a") + F.col("place_a"), F.col("own_b") + F.col("place_b"))
-    meet = F.array_intersect("prefix_a.shingle", "prefix_b.shingle")[0] == F.col("shingle")
 
-    def missing(one: str, other: str) -> Column:
-        """Shingles of one prefix that the other set can't have, as its own prefix goes beyond them."""
-        return F.size(F.filter(F.array_except(one, other), lambda s: s < F.element_at(other, -1)))
+    def few(different: Column) -> Column:
+        """Whether sets can be linked if at least so many shared shingles belong to one of them only."""
+        return (different + F.col("own_a") + F.col("own_b")) * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
 
-    late = enough(F.col("own_a") + missing("prefix_a", "prefix_b"), F.col("own_b") + missing("prefix_b", "prefix_a"))
+    # Each odd bit of two sets together stands for at least one shingle that only one of them has.  Of two
+    # cells, only bits count that all members of the one have and none of the other.
+    opposed = sum(F.bit_count(F.col(f"{e}_{s}").bitwiseAND(F.bitwise_not(f"{o}_{t}"))) for s, t in ("ab", "ba") for e, o in zip(every, some))
     pairs = (a.filter("root_a != main").join(b.drop("main"), "shingle")
-             .filter(F.expr("root_a != root_b AND (root_b = main OR root_a < root_b)") & near & early & meet & late).select(*(f"{c}_{s}" for s in "ab" for c in ("group", "root", "own", "n"))))
-    pairs = pairs.withColumn("apart", F.col("own_a") + F.col("own_b"))
+             .filter(F.expr("root_a != root_b AND (root_b = main OR root_a < root_b)") & near & early & few(opposed))
+             .select(*(f"{c}_{s}" for s in "ab" for c in ("group", "root", "own", "n"))).distinct())
     for s in "ab":
         cell = cells.select(*(F.col(c).alias(f"{c}_{s}") for c in ("group", "root", *parities)), F.col("node").alias(s))
         pairs = pairs.join(cell, [f"group_{s}", f"root_{s}"])
-    # Each odd bit of the two sets together stands for at least one shingle that only one of them has.
-    apart = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in parities), F.col("apart"))
-    pairs = pairs.filter(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+    pairs = pairs.filter(few(sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in parities)))
     second = _linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent)
     return first.union(materialize(second, "links"))
 
