@@ -16,7 +16,7 @@ from patientlens.operators import (
     access, activity, audit as audit_ops, history, ordered, profile, quality, regression, reports,
     rules, screening, spelling, warehouse,
 )
-from patientlens.plans import dashboard, detection, loads
+from patientlens.plans import dashboard, deletion, detection, loads
 from patientlens.schemas import STAGING_SCHEMA
 from patientlens.session import masking_secret, materialize, new_work_dir
 from patientlens.sources import database, files
@@ -455,6 +455,17 @@ def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                   location=f"{work}/warehouse")
 
 
+def purge_deleted_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all tables, then remove patients logged as deleted; rows removed and left per table."""
+    work, patients = new_work_dir(spark, "purge"), _patients(spark, data_dir)
+    source, star, results = _namespace(work, "patient_source"), _namespace(work, "patient_dwh"), f"{work}/SparkAnomalyResults"
+    loads.source_schema_load(patients, source, location=f"{work}/source")
+    loads.star_schema_load(spark, source, star, location=f"{work}/warehouse")
+    detection.refresh_results(patients, results)
+    deleted = audit_reconciliation(spark, data_dir).filter("Finding = 'deleted_but_present'")
+    return deletion.purge_patients(deleted.withColumnRenamed("PatientKey", "PatientID"), source, star, results)
+
+
 # ----------------------------------------------------------------- audit
 
 
