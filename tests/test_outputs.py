@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patientlens.operators import access, quality, rules, warehouse
 from patientlens.plans import detection, loads
-from patientlens.schemas import INTAKE_SCHEMA
+from patientlens.schemas import INTAKE_SCHEMA, RESULT_SCHEMA
 from patientlens.sources import database, files
 from patientlens.sources.intake import IntakeLayoutError, read_intake, rename_positional
 from tests.compare import bag
@@ -127,6 +127,18 @@ def test_a_parallel_read_returns_each_row_once(spark):
     assert bag(database.typed_results(back).collect()) == bag(results.collect())
 
 
+def test_parallel_reads_are_even_with_far_off_ids(spark):
+    ids = [None, None, -2**63, 2**63 - 1, *range(1, 41)]
+    rows = [(k, "Here", 50, "Male", 1, 1.5, 80.0, "Surgery", 10.0, 5, "No", "No", "made up") for k in ids]
+    results = spark.createDataFrame(rows, RESULT_SCHEMA)
+    url = "jdbc:derby:memory:far_off;create=true"
+    database.write_results_jdbc(results, url, "Results", float_as_text=True)
+    back = database.read_jdbc_parts(spark, url, "Results", parts=4)
+    assert bag(database.typed_results(back).collect()) == bag(rows)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) <= 13
+
+
 @pytest.mark.parametrize("form", ["{}", "file:{}", "file://{}/"])
 def test_a_job_never_replaces_its_input(spark, scratch_dir, form):
     table = os.path.join(scratch_dir, f"with space {len(form)}")
