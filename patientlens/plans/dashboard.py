@@ -1,9 +1,9 @@
 """Dashboard pages as DataFrame plans: the per-role overview and the security panel.
 
 Each page is built from the stored anomaly results, the intake (for the rate's
-population) and, for the security panel, the audit trail.  Headline numbers
-are scalar subqueries over their panels, so a page is one Spark query per
-panel rather than a pandas frame holding the whole view.
+population) and, for the security panel, the audit trail.  The role views are
+de-duplicated and stored once, and all numbers and panels of a page read them
+there, so results that are still to be computed are computed once per page.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patientlens.operators import access, audit as audit_ops, quality, reports
+from patientlens.session import materialize
 
 
 @dataclass
@@ -28,7 +29,7 @@ def role_dashboard_overview(results: DataFrame, patients: DataFrame) -> Page:
     Only counts and chart data leave this page, so the viewer's rows are
     counted on the id projection (see ``access.report_views``).
     """
-    views = access.report_views(results)
+    views = materialize(access.report_views(results), "role_views")
     kpis = reports.report_kpis(views)
     population = patients.agg(F.count(F.lit(1))).scalar()
     headline = kpis.select(
@@ -49,7 +50,7 @@ def security_panel_report(role: str | None, results: DataFrame, patients: DataFr
     """Administrator's security panel; every other role is refused."""
     if role != "admin":
         raise PermissionError("the security panel requires the admin role")
-    admin = access.view_admin(results)
+    admin = materialize(access.view_admin(results), "role_views")
     duplicates = quality.duplicate_patient_alert(patients)
     bulk = audit_ops.bulk_change_alert(audit, bulk_threshold)
     newest = audit_ops.audit_recent(audit, recent)
