@@ -55,13 +55,8 @@ def _pack(part: list[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return code[whole], np.repeat([row for row, _ in part], sizes)[:len(code)][whole]
 
 
-def repeated_share(text: str) -> float:
-    """Share of a text's passages, one from each byte on, that stood in it before.
-
-    A text over ``BYTES_AT_ONCE`` is judged by an even share of its passages, chosen by their hash.
-    """
-    data, found = np.frombuffer(text.encode(), np.uint8), [np.zeros(0, np.uint64)]
-    parts = np.uint64(len(data) // BYTES_AT_ONCE + 1)
+def _passages(data: np.ndarray) -> Iterator[np.ndarray]:
+    """Hashes of all passages of a text, in parts."""
     for begin in range(0, len(data) - PASSAGE + 1, BYTES_AT_ONCE):
         eight = data[begin:begin + BYTES_AT_ONCE + PASSAGE - 1].astype(np.uint64)
         for k in (1, 2, 4):
@@ -70,9 +65,22 @@ def repeated_share(text: str) -> float:
         for k in range(0, PASSAGE, 8):
             mixed = (mixed ^ eight[k:k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
             mixed ^= mixed >> np.uint64(32)
-        found.append(mixed[mixed % parts == 0] if parts > 1 else mixed)
-    passages = np.sort(np.concatenate(found))
-    return float((passages[1:] == passages[:-1]).sum() / max(len(passages), 1))
+        yield mixed
+
+
+def repeated_share(text: str) -> float:
+    """Share of a text's passages, one from each byte on, that stood in it before.
+
+    Every passage counts.  To bound memory, a long text is passed several times, each time for another
+    class of hashes; equal passages are in the same class.
+    """
+    data = np.frombuffer(text.encode(), np.uint8)
+    classes, repeated = len(data) // (4 * BYTES_AT_ONCE) + 1, 0
+    for k in range(classes):
+        found = [m[m % np.uint64(classes) == k] if classes > 1 else m for m in _passages(data)]
+        passages = np.sort(np.concatenate([np.zeros(0, np.uint64), *found]))
+        repeated += int((passages[1:] == passages[:-1]).sum())
+    return repeated / max(len(data) - PASSAGE + 1, 1)
 
 
 def _packs(docs: DataFrame) -> DataFrame:

@@ -87,6 +87,16 @@ def test_repeated_share_of_long_texts(monkeypatch):
     assert quality.repeated_share("") == quality.repeated_share("short") == 0
 
 
+def test_every_passage_of_a_long_text_counts(monkeypatch):
+    text = prose(random.Random(9), 3000)
+    text += text[:5000]
+    data = text.encode()
+    passages = [data[k:k + quality.PASSAGE] for k in range(len(data) - quality.PASSAGE + 1)]
+    for size in (1 << 21, 700):
+        monkeypatch.setattr(quality, "BYTES_AT_ONCE", size)
+        assert quality.repeated_share(text) == (len(passages) - len(set(passages))) / len(passages)
+
+
 def test_nothing_to_learn_from_or_to_score(spark):
     docs = documents(spark).filter("doc_id BETWEEN 0 AND 9")
     assert quality.classify(docs, docs.limit(0)).count() == 10
