@@ -23,9 +23,12 @@ def dated_records(deliveries: DataFrame) -> DataFrame:
     """
     loads = deliveries.filter("ID IS NOT NULL")
     last = loads.groupBy("ID", "LoadedAt").agg(F.max("LoadID").alias("LoadID"))
+    # Dropping copies sorts whole records, so they are dealt to tasks of bounded size first.
+    record = ["ID", "LoadedAt", "LoadID"]
+    loads = loads.repartition(loads.count() // ordered.TASK_ROWS + 1, *record)
     # Copies are equal in all columns, and rare enough to be dropped after the others are gone.
-    records = loads.join(last, ["ID", "LoadedAt", "LoadID"], "left_semi").dropDuplicates(["ID", "LoadedAt"])
-    return ordered.in_ranges(records.select("ID", "LoadedAt", *VALUES), ["ID", "LoadedAt"])
+    records = loads.join(last, record, "left_semi").dropDuplicates(record)
+    return ordered.in_tasks(ordered.in_ranges(records.select("ID", "LoadedAt", *VALUES), ["ID", "LoadedAt"]))
 
 
 def _with_changes(records: DataFrame) -> DataFrame:
@@ -113,7 +116,8 @@ def edits_before_anomalies(episodes: DataFrame, audit: DataFrame) -> DataFrame:
     edits = unique_entries(audit).filter("PatientKey IS NOT NULL").select(
         F.col("PatientKey").alias("PatientID"), F.col("ActionDate").alias("_at"), F.lit(0).alias("_order"), "LogID", entry.alias("_entry"))
     opened = episodes.select("PatientID", "AnomalyType", "OpenedAt", F.col("OpenedAt").alias("_at"), F.lit(1).alias("_order"))
-    rows = ordered.in_ranges(edits.unionByName(opened, allowMissingColumns=True), ["PatientID", "_at", "_order", "LogID", "AnomalyType"])
+    both = edits.unionByName(opened, allowMissingColumns=True)
+    rows = ordered.in_tasks(ordered.in_ranges(both, ["PatientID", "_at", "_order", "LogID", "AnomalyType"]))
     found = ordered.carry(rows, "PatientID", {"_edit": F.col("_entry")}).filter("_order = 1")
     names = {"LogID": "EditLogID", "ActionDate": "EditedAt", "ActionBy": "EditedBy", "TableName": "EditedTable", "ActionType": "EditAction"}
     return found.select("PatientID", "AnomalyType", "OpenedAt", *(F.col(f"_edit.{c}").alias(name) for c, name in names.items()))

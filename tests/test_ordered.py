@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from patientlens.operators.ordered import carry, dense_number, in_ranges, running_count
+from patientlens.operators.ordered import TASK_ROWS, carry, dense_number, in_ranges, in_tasks, running_count
 
 
 def test_dense_number_is_partition_independent(spark):
@@ -80,3 +80,9 @@ def test_values_are_carried_through_ranges_that_one_key_fills(spark):
         if v is not None:
             following[k] = v
     assert {r.n: [r["last"], r["next"], r.next_row] for r in both.collect()} == expected
+
+
+def test_ranges_and_tasks_stay_small_however_large_the_table_is(spark):
+    rows = in_tasks(in_ranges(spark.range(2 * TASK_ROWS, numPartitions=2), ["id"]))
+    assert rows.rdd.getNumPartitions() == 3
+    assert rows.groupBy("_range").count().agg({"count": "max"}).first()[0] <= TASK_ROWS // 8
