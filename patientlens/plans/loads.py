@@ -77,8 +77,8 @@ def source_schema_load(patients: DataFrame, namespace: str, location: str | None
                        fail_on_rejects: bool = False, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Validate the intake and load the six normalised tables and the quarantine.
 
-    The tables are bucketed by ``PatientID``; rows are hash-partitioned into
-    the same buckets before writing, so every task writes one bucket file.
+    The tables are bucketed by ``PatientID``; rows are dealt to the same buckets
+    once, before the first table is written.
     Returns one row per written table with its row count.
     """
     spark = patients.sparkSession
@@ -91,8 +91,8 @@ def source_schema_load(patients: DataFrame, namespace: str, location: str | None
         raise LoadCheckError("the intake has rows that cannot be loaded")
     accepted = gate.filter(F.size("Reasons") == 0).drop("Copies", "Reasons")
     _check_keys(accepted)
-    for table, df in warehouse.normalised_tables(accepted).items():
-        _replace_table(spark, df.repartition(buckets, "PatientID"), namespace, table)
+    for table, df in warehouse.normalised_tables(accepted, buckets).items():
+        _replace_table(spark, df, namespace, table)
     _replace_table(spark, rejected, namespace, "Quarantine")
     return _counts(spark, namespace, list(SOURCE_TABLES) + ["Quarantine"])
 
