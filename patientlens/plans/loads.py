@@ -64,7 +64,6 @@ def load_star_table(accepted: DataFrame, table: str, namespace: str, location: s
     spark = accepted.sparkSession
     _check_keys(accepted)
     rows = warehouse.star_schema(accepted)[table] if table == "FactPatientHealth" else warehouse.DIMENSION_LOADERS[table](accepted)
-    rows = materialize(rows, "star_table")
     keys = [c for c in rows.columns if c.endswith("Key")]
     if not rows.filter(" OR ".join(f"{c} IS NULL" for c in keys)).isEmpty():
         raise LoadCheckError(f"{table} has a row without a key")

@@ -23,6 +23,15 @@ def test_only_ids_are_sorted_for_the_normalised_tables(spark, monkeypatch):
     assert {(r.TumorID, r.PatientID) for r in tables["Tumor"].collect()} == {(1, 3), (2, 5), (3, 7)}
 
 
+def test_patients_are_numbered_without_their_flags(spark, monkeypatch):
+    seen = numbered_columns(monkeypatch)
+    star = warehouse.star_schema(accepted(spark))
+    assert not {*warehouse.DIM_RISK_COLUMNS, *warehouse.DIM_SYMPTOM_COLUMNS, "Diet"} & set(seen[-1])
+    assert {(r.PatientKey, r.PatientID, r.Country) for r in star["DimPatient"].collect()} == {
+        (1, 3, "made up 3"), (2, 5, "made up 5"), (3, 7, "made up 7")}
+    assert warehouse.fact_orphans(star).isEmpty()
+
+
 def test_a_bucket_is_written_to_few_files(spark, scratch_dir):
     rows = spark.createDataFrame([patient(ID=k) for k in range(200)], INTAKE_SCHEMA)
     loads.source_schema_load(rows, "few_files", f"{scratch_dir}/few_files", buckets=4)
