@@ -107,7 +107,6 @@ def star_schema_load(spark: SparkSession, source_namespace: str, namespace: str,
     wide = materialize(warehouse.rejoin_normalised(read_normalised(spark, source_namespace)),
                        "star_input")
     star = warehouse.star_schema(wide)
-    star["FactPatientHealth"] = materialize(star["FactPatientHealth"], "fact")
     if not warehouse.fact_orphans(star).isEmpty():
         raise LoadCheckError("FactPatientHealth has a key without a parent")
     for table in STAR_TABLES:
