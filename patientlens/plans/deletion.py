@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from patientlens.operators import quality
 from patientlens.plans.catalog import DEFAULT_BUCKETS, SOURCE_TABLES, qualified
 from patientlens.session import materialize
 from patientlens.sources.snapshots import read_table_version, replace_table
@@ -29,16 +30,19 @@ def purge_patients(ids: DataFrame, source_namespace: str, star_namespace: str, r
     counts = []
 
     def purge(name: str, rows: DataFrame, key: str, gone: DataFrame, replace) -> None:
-        gone = gone.toDF(key)
+        gone = quality.sent(gone.toDF(key))
         removed, total = rows.join(gone, key, "left_semi").count(), rows.count()
         if removed:
             replace(materialize(rows.join(gone, key, "left_anti").select(*rows.columns), "kept_rows"))
         counts.append((name, removed, total - removed))
 
+    # Rows of a bucket lie together and stay so, unless the ids are too many to be sent to them.
+    moved = ids.count() > quality.SENT_IDS
+
     def purge_table(namespace: str, table: str, key: str, gone: DataFrame = ids, bucketed: bool = False) -> None:
         name = qualified(namespace, table)
         purge(table, spark.table(name), key, gone, lambda kept: (
-            kept.repartition(buckets, key) if bucketed else kept).write.insertInto(name, overwrite=True))
+            kept.repartition(buckets, key) if bucketed and moved else kept).write.insertInto(name, overwrite=True))
 
     purge("SparkAnomalyResults", read_table_version(spark, results), "PatientID", ids, lambda kept: replace_table(kept, results))
     patients = spark.table(qualified(star_namespace, "DimPatient")).join(ids, "PatientID", "left_semi")
